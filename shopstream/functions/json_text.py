@@ -30,16 +30,23 @@ def has_field(parsed: Column, field: str) -> Column:
     return F.try_variant_get(parsed, f"$.{field}", "variant").isNotNull()
 
 
-def with_number_field(parsed: Column, field: str, value: Column) -> Column:
-    """JSON text of the object with ``field`` set to the number ``value``.
+def with_number_field(body: Column, parsed: Column, field: str, value: Column) -> Column:
+    """JSON text of the object ``body`` with ``field`` set to the number ``value``.
 
     Every other key keeps its value, numbers and nesting unchanged; an existing
-    ``field`` is replaced, not duplicated.
+    ``field`` is replaced, not duplicated. Most objects lack the field, and for
+    them the member is spliced in after the opening brace as text; only objects
+    that carry it are rebuilt through a map.
     """
+    member = F.concat(F.lit(f'"{field}":'), value.cast("string"))
+    empty = body.rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$")
+    spliced = F.concat(F.lit("{"), member, F.when(empty, F.lit("}")).otherwise(
+        F.concat(F.lit(","), F.regexp_replace(body, r"^[ \t\r\n]*\{", ""))))
     fields = F.try_variant_get(parsed, "$", "map<string,variant>")
     kept = F.map_filter(fields, lambda k, _v: k != F.lit(field))
     added = F.create_map(F.lit(field), F.parse_json(value.cast("string")))
-    return F.to_json(F.map_concat(kept, added))
+    rebuilt = F.to_json(F.map_concat(kept, added))
+    return F.when(has_field(parsed, field), rebuilt).otherwise(spliced)
 
 
 def present(c: Column) -> Column:

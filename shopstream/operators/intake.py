@@ -34,7 +34,7 @@ def stamp_posts(app_log: DataFrame, zone: str = DEFAULT_ZONE,
     return parsed.select(
         "log_offset", "body", "is_obj",
         route(F.col("body"), F.col("v"), substring_rule).alias("topic"),
-        J.with_number_field(F.col("v"), "ts", F.col("received_ms")).alias("stamped"),
+        J.with_number_field(F.col("body"), F.col("v"), "ts", F.col("received_ms")).alias("stamped"),
         day_of(F.col("received_ms"), zone).alias("dt"),
     )
 
