@@ -83,6 +83,11 @@ def accepted_orders(db_changes: DataFrame, db_name: str = SOURCE_DB) -> DataFram
     """Valid orders, unmasked, with decimal total_amount, create_date, create_hour
     and the arrival time ``exec_ms`` of their entry."""
     ok = checked_orders(db_changes, db_name).where(F.col("reason").isNull())
+    return accepted_from_kept(ok)
+
+
+def accepted_from_kept(ok: DataFrame) -> DataFrame:
+    """Typed order rows from kept, valid order inserts (text columns)."""
     return ok.select(*[F.col(f) for f in ORDER_FIELDS if f != "total_amount"],
                      amount(F.col("total_amount")).alias("total_amount"),
                      F.substring("create_time", 1, 10).alias("create_date"),

@@ -42,6 +42,8 @@ def spread(df: DataFrame) -> DataFrame:
     two large files would otherwise be parsed by one or two tasks. Large tables
     arrive in many splits and pass through unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

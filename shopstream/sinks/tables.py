@@ -1,9 +1,9 @@
 """Replay-safe table writes on plain Parquet folders.
 
 Parquet has no upsert. Keyed tables (DAU, orders, alerts) are written one
-batch at a time into ``<part col>=<value>/batch_id=<n>/`` folders with dynamic
-partition overwrite: writing batch n again replaces exactly what batch n wrote,
-so a replayed batch changes nothing. Readers keep one row per key with an
+batch at a time into ``batch_id=<n>/<part col>=<value>/`` folders; writing batch
+n again replaces exactly what batch n wrote, so a replayed batch changes
+nothing. Readers keep one row per key with an
 aggregate (earliest or latest wins), and a compaction job folds the batches
 into one clean copy. Backfills overwrite only the day partitions they cover.
 """
@@ -20,15 +20,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "p
      .partitionBy(*partition_cols).save(path))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_col: str) -> None:
-    """Write one batch of a keyed table; writing the same batch again is harmless."""
-    overwrite_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), root,
-                         [partition_col, "batch_id"])
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, partition_col: str) -> None:
-    """Append-only tables use the same batch folders, so a replay still replaces."""
-    write_batch(df, root, batch_id, partition_col)
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_col: str | None = None) -> None:
+    """Write one batch of a table below ``root/batch_id=<n>/``.
+
+    The batch folder is replaced as a whole, so writing the same batch again
+    (a replay after a failure) leaves the table as one write would.
+    """
+    w = df.write.mode("overwrite")
+    if partition_col:
+        w = w.partitionBy(partition_col)
+    w.parquet(batch_path(root, batch_id))
 
 
 def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
@@ -41,7 +46,8 @@ def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
 
 def write_archive(stamped: DataFrame, path: str) -> None:
     """Stamped log lines as text files, one folder per receive day."""
-    overwrite_partitions(stamped.select(F.col("stamped").alias("value"), "dt"), path, ["dt"], "text")
+    (stamped.select(F.col("stamped").alias("value"), "dt").write.mode("overwrite")
+     .partitionBy("dt").text(path))
 
 
 def write_topics(messages: DataFrame, path: str, value_col: str = "value") -> None:
@@ -50,5 +56,5 @@ def write_topics(messages: DataFrame, path: str, value_col: str = "value") -> No
     With a Kafka connector on the classpath, write the same ``topic`` and
     ``value`` columns with ``format('kafka')`` instead.
     """
-    overwrite_partitions(messages.select(F.col(value_col).alias("value"), "topic"), path,
-                         ["topic"], "text")
+    (messages.select(F.col(value_col).alias("value"), "topic").write.mode("overwrite")
+     .partitionBy("topic").text(path))
