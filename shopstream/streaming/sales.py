@@ -62,7 +62,8 @@ def start_sale_detail(changes: DataFrame, load_users, out: str, checkpoint: str,
         rows = j.select(
             "order_detail_id", F.col("o_id").alias("order_id"), "order_status", "create_time",
             "user_id", "sku_id", "user_gender",
-            age_in_years(F.col("birthday"), F.col("create_date").cast("date")).alias("user_age"),
+            # Rejected orders are dropped by the reader; their dates may be malformed.
+            age_in_years(F.col("birthday"), F.col("create_date").try_cast("date")).alias("user_age"),
             "user_level", amount(F.col("order_price")).alias("sku_price"), "sku_name",
             F.col("create_date").alias("dt"), "reason", "d_change", "d_pos", "o_change", "o_pos")
         write_batch(rows, out, batch_id, "dt")
