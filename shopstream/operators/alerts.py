@@ -30,6 +30,7 @@ from shopstream import DEFAULT_ZONE
 from shopstream.functions import json_text as J
 from shopstream.functions.clock import day_of, ms_bounds
 from shopstream.operators.logs import events as decode_events
+from shopstream.session import materialize
 
 WINDOW_MS = 300_000
 ALERT_SLIDE_MS = 3_000
@@ -81,9 +82,11 @@ def qualifying_stretches(ev: DataFrame, slide_ms: int = ALERT_SLIDE_MS,
     k_runs = _runs(clicks, ("mid",), n)
 
     def edges(runs, du, dc):
-        return (runs.select("mid", F.col("k0").alias("k"), F.lit(du).alias("du"), F.lit(dc).alias("dc"))
-                .unionByName(runs.select("mid", (F.col("k1") + 1).alias("k"),
-                                         F.lit(-du).alias("du"), F.lit(-dc).alias("dc"))))
+        # Both ends of a run in one pass: +1 where it starts, -1 after it ends.
+        ends = F.array(F.struct(F.col("k0").alias("k"), F.lit(du).alias("du"), F.lit(dc).alias("dc")),
+                       F.struct((F.col("k1") + 1).alias("k"), F.lit(-du).alias("du"),
+                                F.lit(-dc).alias("dc")))
+        return runs.select("mid", F.inline(ends))
 
     changes = (edges(c_runs, 1, 0).unionByName(edges(k_runs, 0, 1))
                .groupBy("mid", "k").agg(F.sum("du").alias("du"), F.sum("dc").alias("dc"))
@@ -154,10 +157,21 @@ def coupon_alerts_from_events(ev: DataFrame, slide_ms: int = ALERT_SLIDE_MS,
         end.alias("ts"))
 
 
+def materialized_events(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Alert events written once as a table in the shared folder.
+
+    The alert plans read the events in several branches (coupon runs, click
+    runs, window arrays); reading a narrow checkpointed copy is far cheaper than
+    parsing the raw JSON in each branch, and it cuts the lineage.
+    """
+    return materialize(alert_events(app_log, zone), "alert-events")
+
+
 def coupon_alerts(app_log: DataFrame, zone: str = DEFAULT_ZONE, slide_ms: int = ALERT_SLIDE_MS,
                   length_ms: int = WINDOW_MS, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Alerts from raw posts."""
-    return coupon_alerts_from_events(alert_events(app_log, zone), slide_ms, length_ms, min_accounts)
+    return coupon_alerts_from_events(materialized_events(app_log, zone), slide_ms, length_ms,
+                                     min_accounts)
 
 
 def coupon_alert_windows(app_log: DataFrame, zone: str = DEFAULT_ZONE,
@@ -165,7 +179,7 @@ def coupon_alert_windows(app_log: DataFrame, zone: str = DEFAULT_ZONE,
                          min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Every window meeting the rule, before the one-per-minute throttle."""
     n, p = _check_slide(slide_ms, length_ms)
-    ev = alert_events(app_log, zone)
+    ev = materialized_events(app_log, zone)
     stretches = qualifying_stretches(ev, slide_ms, length_ms, min_accounts)
     windows = stretches.select("mid", F.explode(F.sequence("k", "k_end")).alias("k"))
     arrays = _window_arrays(windows, ev, slide_ms, n, p)

@@ -8,7 +8,7 @@ label of its devices, a device the smallest label of its accounts, until no
 label changes. Labels only decrease, so the loop ends with each component
 labelled by its smallest device id. Each round is a pair of distributed joins
 and aggregates; only a changed-label flag returns to the driver, and the labels
-are checkpointed to the shared folder every round so lineage stays short.
+are written as a table in the shared folder every round so lineage stays short.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopstream import DEFAULT_ZONE
 from shopstream.functions import json_text as J
 from shopstream.operators.logs import decode_posts
-from shopstream.session import ensure_rdd_checkpoint_dir
+from shopstream.session import materialize
 
 
 def coupon_edges(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -32,14 +32,14 @@ def coupon_edges(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 def components(edges: DataFrame, max_rounds: int = 200) -> tuple[DataFrame, DataFrame]:
     """(device labels (mid, label), account labels (uid, label)) of a bipartite edge list."""
-    ensure_rdd_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
+    edges = materialize(edges, "ring-edges")
     devices = edges.select("mid").distinct().withColumn("label", F.col("mid"))
     for _ in range(max_rounds):
         accounts = (edges.join(devices, "mid").groupBy("uid")
                     .agg(F.min("label").alias("label")))
         updated = (edges.join(accounts, "uid").groupBy("mid")
-                   .agg(F.min("label").alias("label"))).checkpoint()
+                   .agg(F.min("label").alias("label")))
+        updated = materialize(updated, "ring-labels")
         changed = (updated.join(devices.withColumnRenamed("label", "old"), "mid")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         devices = updated

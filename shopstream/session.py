@@ -59,3 +59,15 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Cuts lineage and lets several branches of a plan share one computation.
+    Unlike ``DataFrame.checkpoint()``, the input is computed a single time.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
