@@ -53,11 +53,11 @@ def dau_for_days(app_log: DataFrame, first_day: str, last_day: str,
     """DAU rows with logDate from first_day to last_day, from the whole log.
 
     A day's rows only depend on posts received that day, so the scan is limited
-    to that receive-time range before anything is parsed.
+    to that receive-time range before anything is parsed. The range holds
+    exactly the posts whose logDate in ``zone`` lies from first_day to last_day,
+    so no further day filter is needed.
     """
-    days = restrict_to_days(app_log, first_day, last_day, zone)
-    dau = daily_active_devices(days, zone)
-    return dau.where(F.col("logDate").between(first_day, last_day))
+    return daily_active_devices(restrict_to_days(app_log, first_day, last_day, zone), zone)
 
 
 def unseen_first_startups(app_log: DataFrame, cut_ms: int, zone: str = DEFAULT_ZONE) -> DataFrame:

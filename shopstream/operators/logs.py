@@ -29,27 +29,11 @@ def parse_posts(app_log: DataFrame) -> DataFrame:
     ...) below the projection and repeats the parse inside every predicate,
     which costs several times the parse itself.
     """
-    app_log = spread(app_log)
     once = F.inline(F.array(F.struct(J.parse(F.col("body")).alias("v"))))
     return (app_log.select(*app_log.columns, once)
             .withColumn("is_obj", J.is_object(F.col("body"), F.col("v"))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer splits than the cluster has cores.
-
-    Parsing JSON is the costly step of every log job; a table kept in one or
-    two large files would otherwise be parsed by one or two tasks. Large tables
-    arrive in many splits and pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_posts(app_log: DataFrame, fields, zone: str = DEFAULT_ZONE,
                  log_types=LOG_TYPES) -> DataFrame:
     """Object posts whose logType is one of ``log_types``, with ``fields`` as text.

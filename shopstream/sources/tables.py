@@ -50,7 +50,21 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_app_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.schema(APP_LOG_SCHEMA).parquet(table_path(base_dir, "app_log"))
+    return spread(spark.read.schema(APP_LOG_SCHEMA).parquet(table_path(base_dir, "app_log")))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer splits than the cluster has cores.
+
+    Parsing the JSON posts is the costly step of every log job; a table kept in
+    one or two large files would otherwise be parsed by one or two tasks. Large
+    tables arrive in many splits and pass through unchanged. Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
 
 
 def read_db_changes(spark: SparkSession, base_dir: str) -> DataFrame:

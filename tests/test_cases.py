@@ -249,3 +249,19 @@ def test_rings_match_union_find(spark):
         for n in members:
             want[n] = (comp, dev, len(members) - dev)
     assert got == want
+
+
+def test_day_range_scan_equals_full_table(spark):
+    """Limiting the scan to the receive-time range of some days loses no row."""
+    import os
+
+    from shopstream.sources import read_app_log
+    log = read_app_log(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    zone = "Asia/Shanghai"
+    full = dau.daily_active_devices(log, zone).where(F.col("logDate").between("2024-03-06", "2024-03-08"))
+    part = dau.dau_for_days(log, "2024-03-06", "2024-03-08", zone)
+    assert sorted(full.collect()) == sorted(part.collect())
+    lo = alerts.alerts_for_days(log, "2024-03-06", "2024-03-08", zone).collect()
+    whole = alerts.coupon_alerts(log, zone).where(
+        day_of(F.col("ts"), zone).between("2024-03-06", "2024-03-08")).collect()
+    assert sorted(lo) == sorted(whole)
