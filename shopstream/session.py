@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins at runtime
@@ -66,8 +67,13 @@ def materialize(df, purpose: str):
 
     Cuts lineage and lets several branches of a plan share one computation.
     Unlike ``DataFrame.checkpoint()``, the input is computed a single time.
+    Without ``spark.checkpoint.dir`` the result is persisted instead.
     """
     spark = df.sparkSession
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        # No shared folder configured: keep the result in executor memory and
+        # disk instead; a lost executor's blocks are recomputed from lineage.
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
