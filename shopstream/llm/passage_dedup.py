@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.repeats import buckets_for, find_repeats, with_places
+from shopstream.llm.repeats import Search, buckets_for, find_repeats, with_places
 from shopstream.llm.storage import settle
 from shopstream.llm.words import owners, window_hashes, word_hashes
 
@@ -104,9 +104,9 @@ def remove_repeats(documents: DataFrame, with_text: bool = True) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     buckets = buckets_for(texts)
-    anchors = settle(find_repeats(texts, _anchors, buckets, later=False, exact=False))
+    anchors = settle(find_repeats(texts, _anchors, Search(buckets, exact=False)))
     near = with_places(texts, anchors).where(F.col("places").isNotNull())
-    windows = settle(find_repeats(near, _windows, buckets, later=True))
+    windows = settle(find_repeats(near, _windows, Search(buckets, later=True)))
     return with_places(texts, windows).mapInArrow(lambda batches: _finish(batches, with_text), RESULT)
 
 
