@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import language_id, mixture_packing, passage_dedup, quality_rules
+from shopstream.llm import language_id, mixture_packing, passage_dedup, quality_rules, string_dedup
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -45,3 +45,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in the packed training sequences."""
     packed = mixture_packing.pack(read(spark, folder, "documents"), vocabulary(), with_ids=False)
     return packed.drop("ids")
+
+
+def strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur anywhere else."""
+    return string_dedup.repeated_strings(read(spark, folder, "documents")).drop("span_starts", "span_ends")
