@@ -100,13 +100,13 @@ def _ship(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, search: Search
         some = docs[found[begin : begin + 500_000]]
         told_of = told[begin : begin + 500_000].astype(np.int32)
         rows.append((-1 - int(some[0] % buckets), b"", some.tobytes(), told_of.tobytes()))
-    bucket = ((keys[firsts] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+    bucket = ((keys[firsts] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(cuts)):
         lot = firsts[order[cuts[b] : cuts[b + 1]]]
-        steps = np.diff(docs[lot], prepend=0)
-        rows.append((int(b), keys[lot].astype(search.kind).tobytes(), _pack(steps), _pack(places[lot])))
+        steps = [_pack(np.diff(x[lot], prepend=x.dtype.type(0))) for x in (docs, places)]
+        rows.append((int(b), keys[lot].astype(search.kind).tobytes(), *steps))
     for first in range(0, len(rows), 64):
         yield _sent(*zip(*rows[first : first + 64], strict=True))
 
@@ -166,8 +166,8 @@ def find_repeats(texts: DataFrame, keys: Keys, search: Search) -> DataFrame:
         parts = []
         for row in group.to_pylist():
             sent = np.frombuffer(row["keys"], dtype=kind)
-            steps = _unpack(row["docs"], len(sent), np.int64)
-            parts.append((sent, np.cumsum(steps), _unpack(row["places"], len(sent), np.int32)))
+            docs = np.cumsum(_unpack(row["docs"], len(sent), np.int64))
+            parts.append((sent, docs, np.cumsum(_unpack(row["places"], len(sent), np.int32), dtype=np.int32)))
         found, docs, places = _in_order(*map(np.concatenate, zip(*parts, strict=True)))
         repeated, told, _ = search.marks(found, docs, places)
         return _by_home(docs[repeated], told.astype(np.int32), buckets)
