@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.llm import language_id, mixture_packing, passage_dedup, quality_rules
+from shopstream.llm import language_id, mixture_packing, ngram_join, passage_dedup, quality_rules
 from shopstream.llm.queries import read, vocabulary
 from shopstream.llm.storage import settle
 
@@ -19,6 +19,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality_rules.keep_good(docs)
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest doc_id."""
+    heads = ngram_join.similar_groups(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(heads, "doc_id", "left_semi").select(docs.columns)
+
+
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus."""
     return passage_dedup.cut_repeats(docs)
@@ -32,6 +38,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("language", identify_language),
     ("quality", filter_quality),
+    ("near copies", drop_copies),
     ("passages", cut_passages),
     ("packing", pack_sequences),
 ]

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.storage import settle
 
-DEGREE = 20
+DEGREE = 32
 ROUNDS = 3
+#: In each round a node hears of so many best neighbours from each list that it stands in.
+INTRODUCED = 8
 #: First neighbours come from so many orders of the vectors, each cut into blocks.
 ORDERS = 4
 BLOCK = 256
 PLANES = 10
 #: The search keeps the best BEAM nodes of each query and expands them in each of STEPS steps.
-BEAM = 32
-STEPS = 2
+BEAM = 120
+STEPS = 3
 EDGE = "id long, near long, score double"
 
 
@@ -36,7 +38,8 @@ def _best(edges: DataFrame, of: str, count: int) -> DataFrame:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), dtype=np.float64)
+    """The vectors of a column as rows, in double precision."""
+    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
 def _top_pairs(ids: np.ndarray, vectors: np.ndarray, count: int) -> list[np.ndarray]:
@@ -69,24 +72,29 @@ def _first_edges(nodes: DataFrame, width: int, order: int) -> DataFrame:
                 rows = batch.slice(first, BLOCK)
                 yield _edges([_top_pairs(rows["id"].to_numpy(), _matrix(rows["vector"]), DEGREE)])
 
-    placed = nodes.mapInArrow(place, "id long, vector array<double>, place double")
+    placed = nodes.mapInArrow(place, f"id long, vector {dict(nodes.dtypes)['vector']}, place double")
     return placed.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, EDGE)
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """The graph's edges and, for each node, its best edges from others."""
+    back = _best(edges.select(F.col("near").alias("id"), F.col("id").alias("near"), "score"), "id", DEGREE)
+    return edges.unionByName(back).select("id", "near").distinct()
+
+
 def _introduce(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges between the neighbours of each node, in both directions of the graph."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for ids, vectors in zip(batch["ids"].to_pylist(), batch["vectors"].to_pylist(), strict=True):
+            for ids, vectors in zip(batch["ids"], batch["vectors"], strict=True):
                 if len(ids) > 1:
-                    parts.append(_top_pairs(np.array(ids), np.array(vectors), 4))
+                    parts.append(_top_pairs(ids.values.to_numpy(), _matrix(vectors.values), INTRODUCED))
             if parts:
                 yield _edges(parts)
 
-    back = _best(edges.select(F.col("near").alias("id"), F.col("id").alias("near"), "score"), "id", DEGREE)
-    both = edges.unionByName(back).select("id", "near").distinct()
+    both = _both_ways(edges)
     met = both.join(nodes.select(F.col("id").alias("near"), "vector"), "near")
     lists = met.groupBy("id").agg(F.collect_list("near").alias("ids"), F.collect_list("vector").alias("vectors"))
     return lists.select("ids", "vectors").mapInArrow(compare, EDGE)
@@ -132,7 +140,7 @@ def nearest(embeddings: DataFrame, queried: Column, count: int = 20) -> DataFram
     Nearness is the inner product, ties go to the smaller vec_id, and a row isn't its own neighbour. Null and zero vectors,
     and those with null or non-finite components, take no part; a repeated vec_id counts once.
     """
-    vectors = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), queried.alias("asks"))
+    vectors = embeddings.select("vec_id", F.col("embedding").alias("vector"), queried.alias("asks"))
     vectors = vectors.where(_usable()).dropDuplicates(["vec_id"])
     equal = vectors.groupBy("vector").agg(F.min("vec_id").alias("id"))
     nodes = settle(equal.select("id", "vector"))
@@ -141,7 +149,7 @@ def nearest(embeddings: DataFrame, queried: Column, count: int = 20) -> DataFram
     starts = members.where("asks").select("id").distinct()
     itself = starts.select("id", F.col("id").alias("near"))
     beam = settle(_scored(itself, nodes).unionByName(graph.join(starts, "id", "semi")))
-    links = graph.select(F.col("id").alias("near"), F.col("near").alias("next"))
+    links = settle(_both_ways(graph)).select(F.col("id").alias("near"), F.col("near").alias("next"))
     for _ in range(STEPS):
         seen = beam.select("id", "near")
         ahead = beam.join(links, "near").select("id", F.col("next").alias("near")).distinct()

@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import language_id, mixture_packing, passage_dedup, quality_rules, string_dedup
+from shopstream.llm import (
+    language_id,
+    mixture_packing,
+    neighbour_graph,
+    ngram_join,
+    passage_dedup,
+    quality_rules,
+    string_dedup,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,3 +58,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur anywhere else."""
     return string_dedup.repeated_strings(read(spark, folder, "documents")).drop("span_starts", "span_ends")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document under links between texts that share most word 5-grams."""
+    return ngram_join.similar_groups(read(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbour_graph.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
