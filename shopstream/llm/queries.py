@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import (
     language_id,
+    license_scan,
     mixture_packing,
     neighbour_graph,
     ngram_join,
     passage_dedup,
+    piece_codec,
     quality_rules,
     string_dedup,
 )
@@ -68,3 +70,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbour_graph.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document and the text that they decode to."""
+    path = vocabulary("piece_bpe_32k.model")
+    return piece_codec.decode(piece_codec.encode(read(spark, folder, "documents"), path), path)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence statements in every document."""
+    documents = read(spark, folder, "documents")
+    return license_scan.scan(documents, license_scan.train(documents))
