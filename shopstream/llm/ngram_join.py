@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import smallest_reachable
@@ -34,7 +34,9 @@ COMMON_IN = 20
 CLASSES = 8
 #: Sets below this size may share fewer tokens than the classes need; they index common tokens singly, too.
 SMALL = 48
-SETS = "doc_id long, n_shingles long, print long, shared binary"
+#: Bits of the small map of a set that rules out most pairs before their whole sets are read.
+MAP_BITS = 2048
+SETS = "doc_id long, n_shingles long, print long, shared binary, map array<long>"
 
 
 def _token_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -70,12 +72,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = np.unique(shared.values.to_numpy()) if shared.is_valid else np.zeros(0, dtype=np.int32)
                 linked = 0 < 100 * len(found) >= PERCENT * len(tokens)
                 mark = mix(np.array([mix(tokens).sum(dtype=np.uint64)]))[0]
-                rows.append((len(tokens), mark.astype(np.int64), tokens[found].tobytes() if linked else None))
+                small = np.zeros(MAP_BITS, dtype=bool)
+                small[tokens % np.uint64(MAP_BITS)] = True
+                sent = (tokens[found].tobytes(), np.packbits(small).view(np.int64)) if linked else (None, None)
+                rows.append((len(tokens), mark.astype(np.int64), *sent))
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), KINDS, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:last], *columns], names)
 
 
-KINDS = (pa.int64(), pa.int64(), pa.binary())
+KINDS = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
 
 
 def _common_tokens(sets: DataFrame) -> np.ndarray:
@@ -142,9 +147,9 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows in (batch.slice(k, 200) for batch in batches for k in range(0, batch.num_rows, 200)):
             out = []
-            for row in batch.to_pylist():
+            for row in rows.to_pylist():
                 one, other = (np.frombuffer(row[name], dtype=np.uint64) for name in ("shared_a", "shared_b"))
                 size_a, size_b = row["size_a"], row["size_b"]
                 both = len(np.intersect1d(one, other, assume_unique=True))
@@ -152,8 +157,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 apart, common = size_a + size_b - 2 * both, size_b - both + len(one) - both
                 out.append((row["a"], row["b"], linked, size_a, apart, common))
             names = [field.split()[0] for field in COMPARED.split(", ")]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], names)
 
     for side in ("a", "b"):
         named = {"doc_id": side, "n_shingles": f"size_{side}", "shared": f"shared_{side}"}
@@ -161,6 +165,21 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(compare, COMPARED)
 
 
+def _may_be_alike() -> Column:
+    """Whether the maps of a pair allow enough tokens in common.
+
+    Each bit that only one of two maps has stands for at least one token that the other set lacks.
+    """
+    lacks_b, lacks_a = (
+        F.aggregate(
+            F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, k: n + k
+        )
+        for one, other in (("map_a", "map_b"), ("map_b", "map_a"))
+    )
+    both = F.least(F.col("size_a") - lacks_b, F.col("size_b") - lacks_a)
+    return (100 + PERCENT) * both >= PERCENT * (F.col("size_a") + F.col("size_b"))
+
+
 def _leaders(index: DataFrame) -> DataFrame:
     """For each document `a` the one most typical of its keys, `b`; not for leaders of all their keys."""
     order = F.struct("typical", -F.col("id"))
@@ -169,13 +188,14 @@ def _leaders(index: DataFrame) -> DataFrame:
     return met.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
 
 
-def _pairs_across(index: DataFrame, groups: DataFrame, led: DataFrame) -> DataFrame:
-    """All pairs that share a key, are still in different groups, and may be linked by what is known of their leader."""
+def _pairs_across(index: DataFrame, groups: DataFrame, led: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs that share a key, are still in different groups, and may be alike by their maps and their leader."""
     leader = led.select(F.col("a").alias("id"), F.col("b").alias("leader"), "n", "apart", "common")
     placed = index.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     open_keys = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     placed = placed.join(open_keys.where("low < high"), "key").join(leader, "id", "left").drop("low", "high")
-    placed = settle(placed)
+    maps = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "map")
+    placed = settle(placed.join(maps, "id"))
     one, other = (placed.withColumnsRenamed({c: f"{c}_{side}" for c in placed.columns if c != "key"}) for side in "ab")
     # Sets x and y are linked if they differ in no more than this share of |x| + |y| tokens.
     slack = (100 - PERCENT) / (100 + PERCENT)
@@ -185,7 +205,7 @@ def _pairs_across(index: DataFrame, groups: DataFrame, led: DataFrame) -> DataFr
         F.col("leader_b") == F.col("id_a"), F.lit(False)
     )
     fits = (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
-    fits &= ~F.coalesce(too_far, F.lit(False)) & ~tried
+    fits &= ~F.coalesce(too_far, F.lit(False)) & ~tried & _may_be_alike()
     pairs = one.join(other, (one["key"] == other["key"]) & fits)
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
@@ -210,7 +230,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     far = settle(_compared(near.join(upper, "b").select("a", F.col("top").alias("b")), heads))
     led = near.join(far.select("a"), "a", "anti").unionByName(far)
     links = near.unionByName(far).where("linked").select("a", "b")
-    rest = settle(_compared(_pairs_across(index, smallest_reachable(links), led), heads).where("linked"))
+    rest = settle(_pairs_across(index, smallest_reachable(links), led, heads))
+    rest = settle(_compared(rest, heads).where("linked"))
     groups = smallest_reachable(links.unionByName(rest.select("a", "b"))).withColumnRenamed("id", "first")
     member = sets.join(classes, ["n_shingles", "print"], "left").join(groups, "first", "left")
     return member.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
