@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 def local_time(ms: Column, zone: str) -> Column:
     """Wall-clock time in ``zone`` of an epoch-millisecond column, as TIMESTAMP_NTZ.
 
-    The cast renders the instant in the session zone and ``convert_timezone``
-    moves it from there to ``zone``, so the result does not depend on the
-    session's zone setting.
+    Counted from the epoch in UTC, so the session's zone never enters.
     """
-    instant = F.timestamp_millis(ms).cast("timestamp_ntz")
-    return F.convert_timezone(None, F.lit(zone), instant)
+    seconds = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), ms.cast("decimal(18,0)") / 1000)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), epoch + seconds)
 
 
 def day_of(ms: Column, zone: str) -> Column:
     """``yyyy-MM-dd`` of epoch ms in ``zone``."""
-    return F.date_format(local_time(ms, zone), "yyyy-MM-dd")
+    return F.substring(local_time(ms, zone).cast("string"), 1, 10)
 
 
 def hour_of(ms: Column, zone: str) -> Column:
     """Two-digit hour of epoch ms in ``zone``."""
-    return F.date_format(local_time(ms, zone), "HH")
+    return F.substring(local_time(ms, zone).cast("string"), 12, 2)
 
 
 def previous_day(day: str) -> str:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # Reasons an inserted order is rejected, in the order they are checked.
 REJECT_REASONS = ("missing_id", "empty_consignee", "short_phone", "bad_amount", "bad_create_time")
 
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def reject_reason(m: Column) -> Column:

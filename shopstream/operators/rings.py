@@ -5,7 +5,8 @@ to every device it took a coupon on and taking connected components exposes
 the whole farm. Components are found by label propagation on the edge list:
 every device starts labelled with its own id; an account takes the smallest
 label of its devices, a device the smallest label of its accounts, until no
-label changes. Labels only decrease, so the loop ends with each component
+label changes. Each round also follows labels one step on, so that long chains
+need few rounds. Labels only decrease, so the loop ends with each component
 labelled by its smallest device id. Each round is a pair of distributed joins
 and aggregates; only a changed-label flag returns to the driver, and the labels
 are written as a table in the shared folder every round so lineage stays short.
@@ -30,23 +31,25 @@ def coupon_edges(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             .select("mid", "uid").distinct())
 
 
-def components(edges: DataFrame, max_rounds: int = 200) -> tuple[DataFrame, DataFrame]:
+def components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(device labels (mid, label), account labels (uid, label)) of a bipartite edge list."""
     edges = materialize(edges, "ring-edges")
     devices = edges.select("mid").distinct().withColumn("label", F.col("mid"))
-    for _ in range(max_rounds):
+    while True:
         accounts = (edges.join(devices, "mid").groupBy("uid")
                     .agg(F.min("label").alias("label")))
-        updated = (edges.join(accounts, "uid").groupBy("mid")
+        nearest = (edges.join(accounts, "uid").groupBy("mid")
                    .agg(F.min("label").alias("label")))
+        # A label names a device; taking over that device's label shortens long chains quickly.
+        named = devices.select(F.col("mid").alias("label"), F.col("label").alias("beyond"))
+        updated = nearest.join(named, "label").select("mid", F.least("label", "beyond").alias("label"))
         updated = materialize(updated, "ring-labels")
-        changed = (updated.join(devices.withColumnRenamed("label", "old"), "mid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        moved = (updated.join(devices.withColumnRenamed("label", "old"), "mid")
+                 .where(F.col("label") != F.col("old")))
         devices = updated
-        if changed == 0:
+        if moved.isEmpty():
             # Device labels did not move, so the account labels of this round are final.
             return devices, accounts
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def account_device_rings(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
