@@ -15,16 +15,19 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def reject_reason(m: Column) -> Column:
-    """First failing check of an order map, NULL when the order is valid."""
+    """First failing check of an order map, NULL when the order is valid.
+
+    An amount too large for the order table is a bad one, so that it shows up in the quarantine.
+    """
     tel = F.coalesce(m["consignee_tel"], F.lit(""))
-    amount = F.coalesce(m["total_amount"], F.lit(""))
+    total = F.coalesce(m["total_amount"], F.lit(""))
     created = F.coalesce(m["create_time"], F.lit(""))
     valid_time = (created.rlike(CREATE_TIME_PATTERN)
                   & F.try_to_timestamp(created, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
     return (F.when(F.coalesce(m["id"], F.lit("")) == "", F.lit("missing_id"))
             .when(F.coalesce(m["consignee"], F.lit("")) == "", F.lit("empty_consignee"))
             .when(F.char_length(tel) < 11, F.lit("short_phone"))
-            .when(~amount.rlike(AMOUNT_PATTERN), F.lit("bad_amount"))
+            .when(~total.rlike(AMOUNT_PATTERN) | amount(total).isNull(), F.lit("bad_amount"))
             .when(~valid_time, F.lit("bad_create_time")))
 
 

@@ -18,19 +18,23 @@ from shopstream import DEFAULT_ZONE
 from shopstream.operators.reports import daily_totals
 from shopstream.streaming.common import FEED_WATERMARK, LOG_WATERMARK
 from shopstream.streaming.dau import read_dau, start_dau
-from shopstream.streaming.orders import read_accepted, start_order_ingest
+from shopstream.streaming.orders import read_orders, start_order_ingest
 
 
 def refresh_totals(spark: SparkSession, dau_table: str, orders_out: str, totals: str,
                    tag: str) -> None:
     """Recompute all per-day totals and write them as refresh ``tag``."""
+    # Stamped before the tables are listed: the refresh with the latest stamp has seen every
+    # batch that was written before any other refresh began.
+    stamp = time.time_ns()
     try:
         dau = read_dau(spark, dau_table)
-        orders = read_accepted(spark, orders_out)
-    except AnalysisException:
+        orders = read_orders(spark, orders_out)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         # One of the two streams has not written its first batch yet.
         return
-    stamp = time.time_ns()
     (daily_totals(dau, orders).withColumn("refreshed_ns", F.lit(stamp))
      .write.mode("overwrite").parquet(f"{totals}/refresh={tag}"))
 
