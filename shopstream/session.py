@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins at runtime
 # (runtime broadcast only when a side is measured small, skew splitting for hot
@@ -39,14 +39,19 @@ def build_session(master: str | None = None, app_name: str = "shopstream",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``; intermediate tables go below it.
 
-    Lineage cuts and intermediate tables go below it. Raises if it is unset:
-    a machine-local folder would be lost with its executor.
+    Only a local session may go without the setting; it gets a new folder of its own. On a
+    cluster a machine-local folder would be lost with its executor, so there it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstream-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
@@ -55,25 +60,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint()`` at the shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
-
-
-def materialize(df, purpose: str):
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
     Cuts lineage and lets several branches of a plan share one computation.
-    Unlike ``DataFrame.checkpoint()``, the input is computed a single time.
-    Without ``spark.checkpoint.dir`` the result is persisted instead.
     """
-    spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        # No shared folder configured: keep the result in executor memory and
-        # disk instead; a lost executor's blocks are recomputed from lineage.
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = new_work_dir(spark, purpose)
+    path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

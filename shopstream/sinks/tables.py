@@ -10,7 +10,7 @@ into one clean copy. Backfills overwrite only the day partitions they cover.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,9 +44,14 @@ def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
+def one_line(json: Column) -> Column:
+    """JSON text without line breaks, which are mere white space there but would end a text record."""
+    return F.regexp_replace(json, r"[\r\n]", " ")
+
+
 def write_archive(stamped: DataFrame, path: str) -> None:
     """Stamped log lines as text files, one folder per receive day."""
-    (stamped.select(F.col("stamped").alias("value"), "dt").write.mode("overwrite")
+    (stamped.select(one_line(F.col("stamped")).alias("value"), "dt").write.mode("overwrite")
      .partitionBy("dt").text(path))
 
 
@@ -56,5 +61,5 @@ def write_topics(messages: DataFrame, path: str, value_col: str = "value") -> No
     With a Kafka connector on the classpath, write the same ``topic`` and
     ``value`` columns with ``format('kafka')`` instead.
     """
-    (messages.select(F.col(value_col).alias("value"), "topic").write.mode("overwrite")
+    (messages.select(one_line(F.col(value_col)).alias("value"), "topic").write.mode("overwrite")
      .partitionBy("topic").text(path))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import cdc, sales
+from shopstream.sinks.tables import write_archive
 from shopstream.sources.tables import DB_CHANGES_SCHEMA
 from shopstream.streaming import common
 from shopstream.streaming import orders as order_stream
@@ -77,3 +78,9 @@ def test_streamed_sales_equal_the_batch_job(spark, folder, rows, lines):
     batch = sales.sale_detail(cdc.accepted_orders(changes), cdc.order_lines(changes), users)
     assert [r.order_detail_id for r in found.collect()] == lines
     assert found.select(F.struct(*batch.columns)).collect() == batch.select(F.struct(*batch.columns)).collect()
+
+
+def test_a_post_with_line_breaks_stays_one_archive_line(spark, folder):
+    posts = spark.createDataFrame([('{"a":1,\r\n"b":2}', "2024-01-01")], "stamped string, dt string")
+    write_archive(posts, folder)
+    assert [r.value for r in spark.read.text(folder).collect()] == ['{"a":1,  "b":2}']
