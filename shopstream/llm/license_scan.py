@@ -65,14 +65,15 @@ def _buckets(words: list[str]) -> list[int]:
 
 
 def _shares(paragraphs: list[list[str]]) -> np.ndarray:
-    rows = np.zeros((len(paragraphs), BUCKETS))
+    rows = np.zeros((len(paragraphs), BUCKETS), dtype=np.float32)
     for row, words in zip(rows, paragraphs, strict=True):
         np.add.at(row, _buckets(words), 1)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1).astype(np.float32)
 
 
 def _likely(shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    raised = np.exp(shares @ weights - (shares @ weights).max(axis=1, keepdims=True))
+    sums = shares @ weights
+    raised = np.exp(sums - sums.max(axis=1, keepdims=True))
     return raised / raised.sum(axis=1, keepdims=True)
 
 
@@ -89,17 +90,18 @@ def train(documents: DataFrame, steps: int = 300) -> Model:
         for text in texts:
             for _ in range(40):  # words left out and added
                 words = [w for w in _WORD.findall(text.lower()) if rng.random() > 0.1]
-                examples.append((k, words + list(rng.choice(filler, rng.integers(0, 4)))))
+                examples.append((k, words + [filler[i] for i in rng.integers(0, len(filler), rng.integers(0, 4))]))
     held = np.arange(len(examples)) % 5 == 0
     labels = np.array([k for k, _ in examples])
     shares = _shares([words for _, words in examples])
     targets = np.eye(len(families))[labels]
     weight = (len(labels) / np.maximum(targets.sum(axis=0), 1))[labels][:, None]
     weight /= weight[~held].sum()
-    weights = np.zeros((BUCKETS, len(families)))
+    weights = np.zeros((BUCKETS, len(families)), dtype=np.float32)
+    learned, wanted, weight = shares[~held], targets[~held].astype(np.float32), weight[~held].astype(np.float32)
     for _ in range(steps):
-        slope = shares[~held].T @ ((_likely(shares[~held], weights) - targets[~held]) * weight[~held])
-        weights -= 50 * (slope + 1e-5 * weights)
+        slope = learned.T @ ((_likely(learned, weights) - wanted) * weight)
+        weights -= np.float32(50) * (slope + np.float32(1e-5) * weights)
     likely = _likely(shares[held], weights)
     right = (likely.argmax(axis=1) == labels[held]) & (labels[held] > 0)
     sure = float(np.quantile(likely.max(axis=1)[right], 0.02)) if right.any() else 0.5
@@ -114,11 +116,18 @@ def scan(documents: DataFrame, model: Model) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     templates = {k: [set(_WORD.findall(x.lower())) for x in texts] for k, texts in TEMPLATES.items()}
     telling = {word for texts in templates.values() for words in texts for word in words}
+    stated = [words for texts in templates.values() for words in texts]
+
+    def near(words: list[str]) -> bool:
+        """Whether any template is so near that a family could be reported; most paragraphs end here."""
+        common = telling.intersection(words)
+        return any(len(common & t) / len(t) >= ALIKE / 2 for t in stated)
 
     def judge(words: list[str]) -> tuple[str, float]:
         model = shared.value
-        sums = model.weights[_buckets(words)].sum(axis=0)
-        _, counts = np.unique(_buckets(words), return_counts=True)
+        buckets = _buckets(words)
+        sums = model.weights[buckets].sum(axis=0)
+        _, counts = np.unique(buckets, return_counts=True)
         likely = _likely((sums / np.sqrt((counts**2).sum()))[None, :], np.eye(len(sums)))[0]
         best = int(likely.argmax())
         family = model.families[best]
@@ -134,8 +143,7 @@ def scan(documents: DataFrame, model: Model) -> DataFrame:
                 found = []
                 for number, line in enumerate((text or "").lower().split("\n")):
                     words = _WORD.findall(line)
-                    # Without two words of any template, no family could be confirmed.
-                    if len(telling.intersection(words)) >= 2:
+                    if near(words):
                         family, score = judge(words)
                         if family != NONE:
                             found.append((family, number, score))
