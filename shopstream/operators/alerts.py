@@ -17,8 +17,8 @@ a 3 s slide) and collects each window's events. Instead:
    window numbers, plus a carry from earlier blocks) so a very busy device is
    spread over many tasks.
 3. Qualifying stretches give the alerting windows directly; the arrays of
-   accounts, items and event types are then built only for those windows, by
-   joining events to them on (device, minute).
+   accounts, items and event types are then built only for those windows, which
+   are listed under each minute they cover and meet each event in its own.
 """
 
 from __future__ import annotations
@@ -110,19 +110,14 @@ def qualifying_stretches(ev: DataFrame, slide_ms: int = ALERT_SLIDE_MS,
             .select("mid", "k", "k_end"))
 
 
-def _events_by_minute(ev: DataFrame, slide_ms: int, n: int, p: int) -> DataFrame:
-    """Each event once per minute that holds a window end it belongs to."""
-    s = F.floor(F.col("ts") / F.lit(slide_ms))
-    return (ev.withColumn("s", s)
-            .withColumn("m", F.explode(F.sequence(F.floor((F.col("s") + 1) / p),
-                                                  F.floor((F.col("s") + n) / p)))))
-
-
 def _window_arrays(windows: DataFrame, ev: DataFrame, slide_ms: int, n: int, p: int) -> DataFrame:
     """Arrays for given windows (mid, k): coupon accounts, coupon items, event types."""
-    evm = _events_by_minute(ev, slide_ms, n, p)
-    w = windows.withColumn("m", F.floor(F.col("k") / p))
-    j = (w.join(evm, ["mid", "m"])
+    # The few windows are repeated for each minute they cover; the many events stay single.
+    w = windows.withColumn("m", F.explode(F.sequence(F.floor((F.col("k") - n) / p),
+                                                     F.floor((F.col("k") - 1) / p))))
+    slotted = (ev.withColumn("s", F.floor(F.col("ts") / F.lit(slide_ms)))
+               .withColumn("m", F.floor(F.col("s") / p)))
+    j = (w.join(slotted, ["mid", "m"])
          .where((F.col("k") >= F.col("s") + 1) & (F.col("k") <= F.col("s") + n)))
     return _collect(j, ("mid", "k"))
 
