@@ -44,3 +44,9 @@ def ms_bounds(first_day: str, last_day: str, zone: str) -> tuple[int, int]:
     lo = dt.datetime.combine(dt.date.fromisoformat(first_day), dt.time(), tz)
     hi = dt.datetime.combine(dt.date.fromisoformat(last_day) + dt.timedelta(days=1), dt.time(), tz)
     return int(lo.timestamp() * 1000), int(hi.timestamp() * 1000)
+
+
+def day_start(ms: int, zone: str) -> int:
+    """Epoch ms at which the day of ``ms`` began in ``zone``."""
+    day = dt.datetime.fromtimestamp(ms / 1000, ZoneInfo(zone)).date().isoformat()
+    return ms_bounds(day, day, zone)[0]

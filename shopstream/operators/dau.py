@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream import DEFAULT_ZONE
-from shopstream.functions.clock import ms_bounds
+from shopstream.functions.clock import day_start, ms_bounds
 from shopstream.operators.logs import startups
 
 DAU_COLUMNS = ("logDate", "mid", "uid", "appId", "area", "os", "channel", "logType",
@@ -62,11 +62,13 @@ def dau_for_days(app_log: DataFrame, first_day: str, last_day: str,
 
 def unseen_first_startups(app_log: DataFrame, cut_ms: int, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Incremental load: first startups at or after ``cut_ms`` of devices not yet
-    counted that day by startups before it."""
-    starts = startups(app_log, zone)
-    seen = (starts.where(F.col("ts") < cut_ms).select("logDate", "mid").distinct())
-    fresh = first_startups(starts.where(F.col("ts") >= cut_ms))
-    return fresh.join(seen, ["logDate", "mid"], "left_anti")
+    counted that day by startups before it.
+
+    Those are the day's first startups that lie at or after the cut, so the log is
+    read once, from the start of the cut's day.
+    """
+    since = app_log.where(F.col("received_ms") >= day_start(cut_ms, zone))
+    return daily_active_devices(since, zone).where(F.col("ts") >= cut_ms)
 
 
 def first_ever_startups(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

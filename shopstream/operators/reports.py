@@ -43,16 +43,16 @@ def dashboard_totals(dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
     revenue = (orders.where(F.col("create_date") == F.lit(day))
                .agg(F.sum("total_amount").alias("amount")))
     (p1, id1, n1), (p2, id2, n2), (p3, id3, n3) = TOTALS
-    rows = [
-        devices.select(F.lit(p1).alias("pos"), F.lit(id1).alias("id"), F.lit(n1).alias("name"),
-                       F.col("dau").cast("string").alias("value")),
-        devices.select(F.lit(p2).alias("pos"), F.lit(id2).alias("id"), F.lit(n2).alias("name"),
-                       F.col("new_mid").cast("string").alias("value")),
-        revenue.select(F.lit(p3).alias("pos"), F.lit(id3).alias("id"), F.lit(n3).alias("name"),
-                       _money_text(F.col("amount")).alias("value")),
-    ]
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    return out.select(F.col("pos").cast("int"), "id", "name", "value")
+
+    def row(pos, key, name, value):
+        return F.struct(F.lit(pos).alias("pos"), F.lit(key).alias("id"), F.lit(name).alias("name"),
+                        value.alias("value"))
+
+    # Both device figures leave one aggregate as two rows, so the devices are read once.
+    counted = devices.select(F.inline(F.array(row(p1, id1, n1, F.col("dau").cast("string")),
+                                              row(p2, id2, n2, F.col("new_mid").cast("string")))))
+    money = revenue.select(F.inline(F.array(row(p3, id3, n3, _money_text(F.col("amount"))))))
+    return counted.unionByName(money)
 
 
 def _hour_maps(rows: DataFrame, day_col: str, hour_col: str, value, day: str,
@@ -83,17 +83,18 @@ def revenue_vs_yesterday(orders: DataFrame, day: str) -> DataFrame:
 
 
 def daily_totals(dau: DataFrame, orders: DataFrame) -> DataFrame:
-    """The three dashboard totals for every day with startups or accepted orders."""
-    active = dau.groupBy(F.col("logDate").alias("day")).agg(
-        F.count(F.lit(1)).alias("dau"))
-    fresh = (dau.groupBy("mid").agg(F.min("logDate").alias("day"))
-             .groupBy("day").agg(F.count(F.lit(1)).alias("new_devices")))
+    """The three dashboard totals for every day with startups or accepted orders.
+
+    Each device's days are listed once; the first of them is the day it was new.
+    """
+    days = dau.groupBy("mid").agg(F.array_sort(F.collect_set("logDate")).alias("days"))
+    active = (days.select(F.posexplode("days").alias("nth", "day"))
+              .groupBy("day").agg(F.count(F.lit(1)).alias("dau"),
+                                  F.count_if(F.col("nth") == 0).alias("new_devices")))
     money = orders.groupBy(F.col("create_date").alias("day")).agg(
         F.sum("total_amount").alias("order_amount"))
     zero = F.lit(0).cast("bigint")
-    parts = (active.select("day", "dau", zero.alias("new_devices"), F.lit(None).cast(MONEY).alias("order_amount"))
-             .unionByName(fresh.select("day", zero.alias("dau"), "new_devices",
-                                       F.lit(None).cast(MONEY).alias("order_amount")))
+    parts = (active.select("day", "dau", "new_devices", F.lit(None).cast(MONEY).alias("order_amount"))
              .unionByName(money.select("day", zero.alias("dau"), zero.alias("new_devices"),
                                        F.col("order_amount").cast(MONEY))))
     return (parts.groupBy("day")
