@@ -1,9 +1,8 @@
 """SentencePiece ids of whole texts, with giant texts cut into chunks that are encoded in parallel.
 
-The best segmentation of a text maximizes a sum of piece scores. A piece may reach over the end of a chunk, so a chunk
-alone can't decide; but for every way to enter and to leave it, its best sum can be found. These sums form a matrix,
-and chunks combine by products in which max takes the place of plus and plus that of times. The products tell
-where pieces cross the borders, and then each chunk is segmented for itself.
+The ids are those that the vocabulary's own library gives for the whole text. Two neighbouring characters that stand next to
+each other in no piece always belong to different pieces, whatever surrounds them. A giant text is cut at such
+places only, so its chunks can be encoded each for itself.
 """
 
 from __future__ import annotations
@@ -11,83 +10,49 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.storage import settle
-
-#: Texts of more characters are cut into chunks of CHUNK.
+#: Texts of more characters are cut into chunks of at least CHUNK.
 GIANT = 65_536
 CHUNK = 16_384
-#: Makes the scores of a vocabulary file count as those of a unigram model (trainer_spec.model_type = 1).
-_UNIGRAM = b"\x12\x02\x18\x01"
-#: A character without a piece costs this much more than the worst piece; it is written as its bytes.
-_UNKNOWN_PENALTY = 10.0
+#: Makes a vocabulary file take text as it is (normalizer_spec without character map, added or removed blanks, escapes).
+_AS_IS = b"\x1a\x08\x12\x00\x18\x00\x20\x00\x28\x00"
 ENCODED = "doc_id long, ids array<int>"
 
 
 class Pieces:
-    """The pieces of a vocabulary file and their scores."""
+    """A vocabulary file, and where its pieces allow a text to be cut."""
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
         with open(path, "rb") as file:
-            self.library = SentencePieceProcessor(model_proto=file.read() + _UNIGRAM)
-        plain = [i for i in range(self.library.vocab_size()) if not self._special(i)]
-        self.ids = {self.library.id_to_piece(i): i for i in plain}
-        self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
-        self.unknown = min(self.scores.values()) - _UNKNOWN_PENALTY
+            model = file.read()
+        self.library = SentencePieceProcessor(model_proto=model)
+        self.normalized = SentencePieceProcessor(model_proto=model + _AS_IS)
+        known = [self.library.id_to_piece(i) for i in range(self.library.vocab_size()) if not self._special(i)]
+        self.single = {piece for piece in known if len(piece) == 1}
+        self.inside = {piece[k : k + 2] for piece in known for k in range(len(piece) - 1)}
 
     def _special(self, i: int) -> bool:
         return self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)
 
-    def starting(self, text: str, at: int) -> Iterator[tuple[int, float]]:
-        """Lengths and scores of the pieces that `text` has at a place."""
-        single = False
-        for size in range(1, min(self.longest, len(text) - at) + 1):
-            score = self.scores.get(text[at : at + size])
-            if score is not None:
-                single |= size == 1
-                yield size, score
-        if not single:
-            yield 1, self.unknown
-
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best sums of a chunk, by how far pieces reach into it (rows) and beyond its `size` (columns).
-
-        `text` goes on behind the chunk by up to `longest` - 1 characters.
+    def cut(self, text: str, size: int = CHUNK) -> list[str]:
+        """Chunks of normalized text, of at least `size` characters but for the last.
+
+        Characters without a piece don't start a chunk, as the library may join a run of them. Without a place to
+        cut, a chunk goes on.
         """
-        best = np.full((len(text) + 1, self.longest), -np.inf)
-        enter = np.arange(min(self.longest, len(text) + 1))
-        best[enter, enter] = 0
-        for at in range(size):
-            for length, score in self.starting(text, at):
-                np.maximum(best[at + length], best[at] + score, out=best[at + length])
-        leave = best[size : size + self.longest]
-        return np.pad(leave, ((0, self.longest - len(leave)), (0, 0)), constant_values=-np.inf).T
-
-    def segment(self, text: str) -> list[int]:
-        """Ids of the best segmentation of normalized text."""
-        best, back = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1)
-        for at in range(len(text)):
-            for length, score in self.starting(text, at):
-                if best[at] + score > best[at + length]:
-                    best[at + length], back[at + length] = best[at] + score, at
-        ids: list[int] = []
-        end = len(text)
-        while end:
-            piece = text[back[end] : end]
-            known = self.ids.get(piece)
-            if known is None:
-                ids += [self.library.piece_to_id(f"<0x{b:02X}>") for b in reversed(piece.encode())]
+        chunks, start, at = [], 0, size
+        while at < len(text):
+            if text[at] in self.single and text[at - 1 : at + 1] not in self.inside:
+                chunks.append(text[start:at])
+                start, at = at, at + size
             else:
-                ids.append(known)
-            end = back[end]
-        return ids[::-1]
+                at += 1
+        return [*chunks, text[start:]]
 
 
 @lru_cache(maxsize=2)
@@ -96,22 +61,6 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The matrix of two neighbouring chunks as one."""
-    return (left[:, :, None] + right[None, :, :]).max(axis=1)
-
-
-def borders(matrices: list[np.ndarray]) -> list[int]:
-    """How far a piece reaches over the start of each chunk, and over the end of the last (always 0)."""
-    ahead = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)]
-    for matrix in matrices:
-        ahead.append(combine(ahead[-1][None, :], matrix)[0])
-    reach = [0]
-    for matrix, before in zip(reversed(matrices), reversed(ahead[:-1]), strict=True):
-        reach.append(int(np.argmax(before + matrix[:, reach[-1]])))
-    return reach[::-1]
-
-
 def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """ENCODED for each document; null and empty texts have no ids. A repeated doc_id must have one text."""
 
@@ -123,37 +72,20 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        more = pieces(vocabulary).longest - 1
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                text = pieces(vocabulary).library.normalize(text)
-                starts = range(0, len(text), CHUNK)
-                parts = [(doc, k, min(CHUNK, len(text) - at), text[at : at + CHUNK + more]) for k, at in enumerate(starts)]
-                yield pd.DataFrame(parts, columns=["doc_id", "chunk", "size", "text"])
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sums = [pieces(vocabulary).transfer(t, n).tobytes() for t, n in zip(batch["text"], batch["size"], strict=True)]
-            yield batch[["doc_id", "chunk"]].assign(sums=sums)
-
-    def join_up(chunks: pd.DataFrame) -> pd.DataFrame:
-        chunks = chunks.sort_values("chunk")
-        side = pieces(vocabulary).longest
-        reach = borders([np.frombuffer(x).reshape(side, side) for x in chunks["sums"]])
-        return chunks[["doc_id", "chunk"]].assign(enter=reach[:-1], leave=reach[1:])
+                chunks = pieces(vocabulary).cut(pieces(vocabulary).library.normalize(text))
+                yield pd.DataFrame({"doc_id": doc, "chunk": range(len(chunks)), "text": chunks})
 
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [pieces(vocabulary).segment(x.text[x.enter : x.size + x.leave]) for x in batch.itertuples()]
-            yield batch[["doc_id", "chunk"]].assign(ids=found)
+            ids = pieces(vocabulary).normalized.encode(batch["text"].tolist(), num_threads=1)
+            yield batch[["doc_id", "chunk"]].assign(ids=ids)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     short = texts.where(F.length("text") <= GIANT).mapInPandas(whole, ENCODED)
-    giant = texts.where(F.length("text") > GIANT).mapInPandas(cut, "doc_id long, chunk int, size int, text string")
-    chunks = settle(giant.repartition("doc_id", "chunk"))
-    sums = chunks.mapInPandas(measure, "doc_id long, chunk int, sums binary")
-    crossed = sums.groupBy("doc_id").applyInPandas(join_up, "doc_id long, chunk int, enter int, leave int")
-    parts = chunks.join(crossed, ["doc_id", "chunk"]).mapInPandas(segment, "doc_id long, chunk int, ids array<int>")
+    giant = texts.where(F.length("text") > GIANT).mapInPandas(cut, "doc_id long, chunk int, text string")
+    parts = giant.repartition("doc_id", "chunk").mapInPandas(segment, "doc_id long, chunk int, ids array<int>")
     ordered = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     joined = parts.groupBy("doc_id").agg(F.flatten(F.transform(ordered, lambda part: part["ids"])).alias("ids"))
     return short.unionByName(joined)

@@ -201,14 +201,22 @@ def test_chat_round_trip(spark):
 
 def test_pieces_over_chunks():
     pieces = piece_codec.pieces(vocabulary("piece_bpe_32k.model"))
-    text = pieces.library.normalize("Internationalization of thingsandmorethings, 亜 unbreakablewordsfollowhere" * 4)
-    parts = [(text[k : k + 23 + pieces.longest - 1], min(23, len(text) - k)) for k in range(0, len(text), 23)]
-    reach = piece_codec.borders([pieces.transfer(*part) for part in parts])
-    found = [x for (part, size), a, b in zip(parts, reach, reach[1:]) for x in pieces.segment(part[a : size + b])]
-    score = lambda ids: sum(map(pieces.library.get_score, ids))
-    assert score(found) == score(pieces.segment(text)) and pieces.library.decode(found) == pieces.library.decode(
-        pieces.segment(text)
-    )
+    text = "Internationalization of thingsandmorethings, 亜 unbreakablewordsfollowhere \n\n  𐎀𐎁𐎂 ▁x 1234" * 4
+    chunks = pieces.cut(pieces.library.normalize(text), 5)
+    assert len(chunks) > 20
+    assert [x for ids in pieces.normalized.encode(chunks) for x in ids] == pieces.library.encode(text)
+
+
+def test_piece_ids_are_the_vocabularys_own(spark, documents, texts):
+    from sentencepiece import SentencePieceProcessor
+
+    path = vocabulary("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    giant = {1: "  The thing,\tsaid é亜𐎀𐎁 12.\n" * 4000, 2: "a" * 70_000, 3: " " * 70_000, 4: "亜𐎀" * 40_000}
+    added = spark.createDataFrame(list(giant.items()), "doc_id long, text string")
+    encoded = piece_codec.encode(documents.select("doc_id", "text").unionByName(added), path)
+    got = {row.doc_id: (row.ids, row.text) for row in piece_codec.decode(encoded, path).collect()}
+    assert got == {doc: (library.encode(text or ""), text or "") for doc, text in (texts | giant).items()}
 
 
 def test_licenses(documents, spark):
