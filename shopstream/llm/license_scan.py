@@ -1,14 +1,15 @@
-"""Finding licence statements: a paragraph classifier proposes a family, and comparison with templates confirms it.
+"""Finding licence statements: names and standard phrases give the family, and a classifier tells statements from mentions.
 
-The classifier is a multinomial logistic regression on hashed word 1- and 2-grams. It learns from templates with words
-left out or added, and from a bounded sample of the corpus's own paragraphs as examples of no licence. How sure it has to
-be is calibrated on held-out examples; a licence paragraph below that, or far from all templates of its family,
-is reported as of an unknown family.
+Lines are joined up to the next blank one, so a name or phrase may be wrapped. The classifier is a logistic regression
+on hashed word 1- and 2-grams of the words around it. It learns from usual wordings with words left out or added, and,
+as examples of no statement, from mere mentions and a bounded sample of the corpus's own lines. How sure it has to
+be is calibrated on held-out examples. A statement that names none of the families is reported as of an unknown one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -18,136 +19,181 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How public licences are commonly declared, by family.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance.",
-    ],
-    "BSD": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-    ],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution License."],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial License.",
-    ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it under the terms of the GNU General Public License.",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
-    ],
+#: License, licence, licensed, Lizenz, licencia, ...
+_L = r"li[cz]en[csz]\w*"
+_UNDER = rf"(?:{_L}|released|distributed|available|published|provided) under(?: the| an?)?(?: terms of(?: the)?)?"
+_BY, _NC, _SA, _ND = r"(?:cc by|creative commons attribution)", " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
+#: What names each family or begins its standard text, in lower-case words with single blanks; the first that fits counts.
+NAMES = {
+    "AGPL": rf"(?:gnu )?affero (?:general public {_L}|gpl\w*)|agpl\w*",
+    "LGPL": rf"(?:gnu )?(?:lesser|library) (?:general public {_L}|gpl\w*)|lgpl\w*",
+    "GPL": rf"gnu (?:general )?public {_L}|(?:gnu )?gpl(?:v?\d\w*)?",
+    "MPL": rf"mozilla public {_L}|mpl(?:v?\d\w*| \d)",
+    "Apache-2.0": rf"apache (?:software |public |2 0 )?{_L}|apache(?: version)? v?2(?: 0)?",
+    "BSD": rf"bsd(?: style| \w+ clause)?(?: \w+)? {_L}|bsd \w+ clause|\w+ clause bsd|(?:{_UNDER}|{_L}|identifier) bsd"
+    r"|redistributions? (?:and|or) use (?:in|of) source|redistributions (?:of source code|in binary form) must",
+    "ISC": rf"isc {_L}|(?:{_UNDER}|{_L}|identifier) isc|permission to use copy modify and(?: or)? distribute this software",
+    "MIT": rf"(?:mit|expat)(?: x11| expat| style)? {_L}|(?:{_UNDER}|{_L}|identifier(?: \w+){{0,8}}?) mit"
+    r"|mit or apache|permission is hereby granted free of charge",
+    "CC0": r"cc0|creative commons zero",
+    "CC-BY-NC-SA": _BY + _NC + _SA,
+    "CC-BY-NC-ND": _BY + _NC + _ND,
+    "CC-BY-NC": _BY + _NC,
+    "CC-BY-SA": _BY + _SA,
+    "CC-BY-ND": _BY + _ND,
+    "CC-BY": _BY,
 }
-NONE, UNKNOWN = "none", "unknown"
+#: Usual wordings around a licence's title, and texts that state a licence by themselves.
+WORDINGS = [
+    "{}",
+    "SPDX-License-Identifier: {}",
+    "License: {}",
+    "Licensed under the {}.",
+    "Released under the {}.",
+    "This work is licensed under a {}.",
+    "This project is distributed under the terms of the {}. See the LICENSE file for details.",
+    "This package is covered by the {}, see COPYING.",
+    "This Source Code Form is subject to the terms of the {}. If a copy was not distributed with this file, get one at",
+    "The source code is made available under {}, a copy of which comes with this file.",
+    "You can redistribute it and/or modify it under the terms of the {} as published by its authors, version 2 or later.",
+]
+TITLES = [
+    *("MIT License", "MIT", "Apache License, Version 2.0", "Apache-2.0", "BSD 3-Clause License", "BSD-2-Clause", "ISC License"),
+    *("GNU General Public License", "GPL-3.0-or-later", "GNU Lesser General Public License", "GNU Affero General Public License"),
+    *("Mozilla Public License, v. 2.0", "CC BY 4.0", "CC BY-NC-SA 4.0", "CC0 1.0", "Eclipse Public License", "Artistic License"),
+    *("Creative Commons Attribution License", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+]
+TEXTS = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice in the documentation",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted",
+]
+#: Sentences that speak of licences without stating one.
+MENTIONS = [
+    "The {} was written many years ago and is still discussed by lawyers today.",
+    "Historians report that the {} came up in the eighties, when software was first sold.",
+    "Critics of the {} say that it scares investors away.",
+    "A hunting license under federal law costs forty dollars a year.",
+    "Many companies prefer the {} to others because it is short, says a survey.",
+    "What is the difference between the {} and a commercial contract?",
+    "She lost her driving license under the new rules and had to renew it.",
+    "The restaurant was licensed to sell beer under the terms of a city permit.",
+    "The film was released under the title of the book and distributed under difficult conditions.",
+]
+UNKNOWN = "unknown"
 BUCKETS = 4096
-#: Corpus paragraphs that serve as examples of no licence, at most.
+#: Corpus lines that serve as examples of no statement, at most.
 SAMPLE = 3000
-#: Least share of a template's words that a confirmed paragraph has.
-ALIKE = 0.6
+#: The classifier reads so many words on each side of a name.
+AROUND = 12
 FOUND = "doc_id long, families array<string>, paragraphs array<int>, scores array<double>"
 
-_WORD = re.compile(r"\w+")
+#: The end of a sentence counts as a word, so no name reaches over it.
+_WORD = re.compile(r"[^\W_]+|[.!?](?=\s|$)")
+_NAMED = re.compile(r"\b(?:" + "|".join(f"({name})" for name in NAMES.values()) + r")\b")
+_STATED = re.compile(rf"\b(?:{_L} under|under the terms of|{_L} identifier|public {_L})\b")
+#: Every name and phrase above holds one of these.
+_HINTS = ("licen", "lizen", "gpl", "mpl", "apache", "bsd", "cc", "creative", "redistribution", "permission", "terms", "mit")
 
 
 @dataclass(frozen=True)
 class Model:
-    families: list[str]
-    weights: np.ndarray  # buckets x families
+    weights: np.ndarray  # one for each bucket
+    bias: float
     sure: float
 
+    def score(self, words: list[str]) -> float:
+        """How likely the words state a licence."""
+        return float(_likely(_shares([words]) @ self.weights + self.bias)[0])
+
 
 def _buckets(words: list[str]) -> list[int]:
     return [crc32(" ".join(gram).encode()) % BUCKETS for n in (1, 2) for gram in zip(*(words[k:] for k in range(n)))]
 
 
-def _shares(paragraphs: list[list[str]]) -> np.ndarray:
-    rows = np.zeros((len(paragraphs), BUCKETS), dtype=np.float32)
-    for row, words in zip(rows, paragraphs, strict=True):
+def _shares(passages: list[list[str]]) -> np.ndarray:
+    rows = np.zeros((len(passages), BUCKETS), dtype=np.float32)
+    for row, words in zip(rows, passages, strict=True):
         np.add.at(row, _buckets(words), 1)
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1).astype(np.float32)
 
 
-def _likely(shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    sums = shares @ weights
-    raised = np.exp(sums - sums.max(axis=1, keepdims=True))
-    return raised / raised.sum(axis=1, keepdims=True)
+def _likely(sums: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-sums))
 
 
 def train(documents: DataFrame, steps: int = 300) -> Model:
-    """Fit the classifier; one paragraph of each of at most SAMPLE documents serves as an example of no licence."""
+    """Fit the classifier; one line of each of at most SAMPLE documents serves as an example of no statement.
+
+    Lines that may state a licence are left out.
+    """
     line = F.element_at(F.split("text", "\n"), 1).alias("line")
     drawn = documents.where(F.col("text").isNotNull()).select(line, F.xxhash64("doc_id").alias("draw"))
-    plain = [row["line"] for row in drawn.orderBy("draw", "line").limit(SAMPLE).collect()]
-    stated = {" ".join(_WORD.findall(x.lower())) for texts in TEMPLATES.values() for x in texts}
-    families, rng = [NONE, *TEMPLATES], np.random.default_rng(5)
-    examples = [(0, words) for x in plain if " ".join(words := _WORD.findall(x.lower())) not in stated]
-    filler = [word for _, words in examples for word in words] or ["text"]
-    for k, texts in enumerate(TEMPLATES.values(), 1):
-        for text in texts:
-            for _ in range(40):  # words left out and added
-                words = [w for w in _WORD.findall(text.lower()) if rng.random() > 0.1]
-                examples.append((k, words + [filler[i] for i in rng.integers(0, len(filler), rng.integers(0, 4))]))
+    lines = [_WORD.findall(row["line"].lower()) for row in drawn.orderBy("draw", "line").limit(SAMPLE).collect()]
+    plain = [x for x in lines if not _NAMED.search(" ".join(x)) and not _STATED.search(" ".join(x))]
+    filler, rng = [word for words in plain for word in words] or ["text"], np.random.default_rng(5)
+    examples = [(0, words[: 2 * AROUND]) for words in plain]
+    stated = [x.format(title) for x in WORDINGS for title in TITLES] + TEXTS * 10
+    mentioned = [x.format(title) for x in MENTIONS for title in TITLES]
+    for label, text in [(1, x) for x in stated] + [(0, x) for x in mentioned]:
+        for _ in range(4):  # words left out and added
+            words = [w for w in _WORD.findall(text.lower()) if rng.random() > 0.1]
+            before, after = ([filler[i] for i in rng.integers(0, len(filler), rng.integers(0, AROUND))] for _ in range(2))
+            examples.append((label, before * (rng.random() < 0.5) + words + after * (rng.random() < 0.5)))
     held = np.arange(len(examples)) % 5 == 0
-    labels = np.array([k for k, _ in examples])
+    labels = np.array([k for k, _ in examples], dtype=np.float32)
     shares = _shares([words for _, words in examples])
-    targets = np.eye(len(families))[labels]
-    weight = (len(labels) / np.maximum(targets.sum(axis=0), 1))[labels][:, None]
-    weight /= weight[~held].sum()
-    weights = np.zeros((BUCKETS, len(families)), dtype=np.float32)
-    learned, wanted, weight = shares[~held], targets[~held].astype(np.float32), weight[~held].astype(np.float32)
+    weight = np.where(labels == 1, 1 / labels.sum(), 1 / (1 - labels).sum()).astype(np.float32)[~held]
+    weights, bias, learned = np.zeros(BUCKETS, dtype=np.float32), 0.0, shares[~held]
     for _ in range(steps):
-        slope = learned.T @ ((_likely(learned, weights) - wanted) * weight)
-        weights -= np.float32(50) * (slope + np.float32(1e-5) * weights)
-    likely = _likely(shares[held], weights)
-    right = (likely.argmax(axis=1) == labels[held]) & (labels[held] > 0)
-    sure = float(np.quantile(likely.max(axis=1)[right], 0.02)) if right.any() else 0.5
-    return Model(families, weights, min(sure, 0.9))
+        slope = (_likely(learned @ weights + bias) - labels[~held]) * weight
+        weights -= np.float32(10) * (learned.T @ slope + np.float32(1e-5) * weights)
+        bias -= float(slope.sum())
+    likely = _likely(shares[held] @ weights + bias)[labels[held] == 1]
+    return Model(weights, bias, float(np.clip(np.quantile(likely, 0.02), 0.5, 0.9)))
+
+
+def statements(text: str, model: Model) -> list[tuple[str, int, float]]:
+    """Family, line (from 0) and score of each licence that a text states, each family once a paragraph."""
+    text = text.lower()
+    if not any(hint in text for hint in _HINTS):
+        return []
+    found, words, lines = [], [], []
+    for number, line in enumerate([*text.split("\n"), ""]):
+        if more := _WORD.findall(line):
+            words += more
+            lines += [number] * len(more)
+        elif words:
+            joined = " ".join(words)
+            named = [(list(NAMES)[x.lastindex - 1], x) for x in _NAMED.finditer(joined)]
+            seen = set()
+            for family, x in named or [(UNKNOWN, x) for x in _STATED.finditer(joined)]:
+                first, last = joined.count(" ", 0, x.start()), joined.count(" ", 0, x.end())
+                if family not in seen:
+                    # Other text may follow without a blank line, so the lines of the name are judged alone, too.
+                    own = slice(bisect_left(lines, lines[first]), bisect_right(lines, lines[last]))
+                    near = slice(max(0, first - AROUND), last + 1 + AROUND)
+                    score = max(model.score(words[near]), model.score(words[own]))
+                    if score >= model.sure:
+                        seen.add(family)
+                        found.append((family, lines[first], score))
+            words, lines = [], []
+    return found
 
 
 def scan(documents: DataFrame, model: Model) -> DataFrame:
-    """FOUND for each document: the licence family, the number (from 0) and the score of each licence paragraph.
+    """FOUND for each document: the family of each licence it states, the line (from 0) that names it, and the score.
 
-    Paragraphs are lines. Null and empty texts have none; rows with the same doc_id are judged one by one.
+    Null and empty texts have none; rows with the same doc_id are judged one by one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    templates = {k: [set(_WORD.findall(x.lower())) for x in texts] for k, texts in TEMPLATES.items()}
-    telling = {word for texts in templates.values() for words in texts for word in words}
-    stated = [words for texts in templates.values() for words in texts]
-
-    def near(words: list[str]) -> bool:
-        """Whether any template is so near that a family could be reported; most paragraphs end here."""
-        common = telling.intersection(words)
-        return any(len(common & t) / len(t) >= ALIKE / 2 for t in stated)
-
-    def judge(words: list[str]) -> tuple[str, float]:
-        model = shared.value
-        buckets = _buckets(words)
-        sums = model.weights[buckets].sum(axis=0)
-        _, counts = np.unique(buckets, return_counts=True)
-        likely = _likely((sums / np.sqrt((counts**2).sum()))[None, :], np.eye(len(sums)))[0]
-        best = int(likely.argmax())
-        family = model.families[best]
-        if family != NONE:
-            alike = max(len(t.intersection(words)) / len(t) for t in templates[family])
-            family = family if likely[best] >= model.sure and alike >= ALIKE else UNKNOWN if alike >= ALIKE / 2 else NONE
-        return family, float(likely[best])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = []
-                for number, line in enumerate((text or "").lower().split("\n")):
-                    words = _WORD.findall(line)
-                    if near(words):
-                        family, score = judge(words)
-                        if family != NONE:
-                            found.append((family, number, score))
-                out.append((doc, *([x[k] for x in found] for k in range(3))))
-            yield pd.DataFrame(out, columns=["doc_id", "families", "paragraphs", "scores"])
+            found = [statements(text or "", shared.value) for text in batch["text"]]
+            columns = {name: [[x[k] for x in row] for row in found] for k, name in enumerate(["families", "paragraphs", "scores"])}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], **{k: pd.Series(v, batch.index, object) for k, v in columns.items()}})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(read, FOUND)

@@ -224,3 +224,25 @@ def test_licenses(documents, spark):
     rows = [(1, "abc\nReleased under the MIT License.\nx"), (2, None), (3, "Nothing to see here."), (4, "")]
     found = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert {row.doc_id: (row.families, row.paragraphs) for row in found} == {1: (["MIT"], [1]), 2: ([], []), 3: ([], []), 4: ([], [])}
+
+
+def test_license_wordings(documents):
+    """Wordings that the classifier has not learned, wrapped names, and mentions that state nothing."""
+    model = license_scan.train(documents)
+    wrapped = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General\n"
+    wordings = {
+        "MIT License\n\nCopyright 2020": ["MIT"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        wrapped + "# Public License as published by the Free Software Foundation, either\n# version 3": ["GPL"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA"],
+        "You may use this server software under the GNU Affero General Public\nLicense, version 3 only.": ["AGPL"],
+        "The library may be linked freely under LGPLv2.1 terms": ["LGPL"],
+        "Code in this folder uses the ISC license": ["ISC"],
+        "Covered by the Mozilla Public\nLicense": ["MPL"],
+        "This crate is dual-licensed under MIT or Apache-2.0 at your option.": ["MIT", "Apache-2.0"],
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": ["BSD"],
+        "Licensed under the European Union Public Licence": ["unknown"],
+        "He taught at MIT. Licensed doctors work in the hospital nearby.": [],
+        "A fishing license costs ten dollars.": [],
+    }
+    assert {text: [x[0] for x in license_scan.statements(text, model)] for text in wordings} == wordings
