@@ -20,8 +20,10 @@ MAX_REPEAT_PERCENT = 20
 ALLOWANCES = {"symbols_per_word": 0.2, "dup_line_share": 0.5, "word_length": 10.0}
 #: A cutoff is upper quartile + REACH * (upper quartile - median) + allowance.
 REACH = 6
-#: Groups with fewer documents are judged by the cutoffs of the whole corpus.
-MIN_GROUP = 200
+#: The rest of the corpus counts in each group's distribution like so many of its documents.
+PRIOR = 10
+#: Distributions are mixed as so many values each.
+GRID = 64
 
 _BLANK = "[ \\t-\\r]+"
 _NOT_BLANK = "[^ \\t-\\r]"
@@ -93,31 +95,56 @@ def _rates() -> list[Column]:
     ]
 
 
-def _cutoff(sketch: Column, allowance: float) -> Column:
-    middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.75))
-    return upper + REACH * (upper - middle) + allowance
+def _points(sketch: Column, weight: Column) -> Column:
+    """A distribution as GRID values that share its weight."""
+    ranks = F.array(*[F.lit((k + 0.5) / GRID) for k in range(GRID)])
+    values = F.kll_sketch_get_quantile_double(sketch, ranks)
+    return F.transform(values, lambda value: F.struct(value.alias("value"), (weight / GRID).alias("weight")))
+
+
+def _cutoff(points: Column, total: Column, allowance: float) -> Column:
+    def quantile(rank: float) -> Column:
+        return F.aggregate(
+            points,
+            F.struct(F.lit(0.0).alias("below"), F.lit(0.0).alias("value")),
+            lambda seen, point: F.struct(
+                (seen["below"] + point["weight"]).alias("below"),
+                F.when(seen["below"] < rank * total, point["value"]).otherwise(seen["value"]).alias("value"),
+            ),
+            lambda seen: seen["value"],
+        )
+
+    return quantile(0.75) + REACH * (quantile(0.75) - quantile(0.5)) + allowance
 
 
 def cutoffs(measured: DataFrame) -> DataFrame:
     """One row per language and source with the cutoff of each measure.
 
-    A sketch per group is merged into one for the corpus, which serves the small groups.
+    To the documents of each group, its language adds the weight of PRIOR documents, and to those of the language the
+    corpus does. So a few documents are held against the rest, and the more a group has, the more it sets its own range.
     """
     groups = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n_docs"), *[F.kll_sketch_agg_double(name).alias(name) for name in ALLOWANCES]
     )
-    corpus = groups.agg(
-        F.struct(*[_cutoff(F.kll_merge_agg_double(name), step).alias(name) for name, step in ALLOWANCES.items()])
-    ).scalar()
-    return groups.select(
+    merged = [F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in ALLOWANCES]
+    languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n_docs").alias("n_lang"), *merged)
+    corpus = groups.agg(*[F.kll_merge_agg_double(name).alias(f"corpus_{name}") for name in ALLOWANCES])
+    of_language = PRIOR * F.col("n_lang") / (F.col("n_lang") + PRIOR)
+    frame = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(corpus))
+    points = [
+        F.sort_array(
+            F.concat(
+                _points(F.col(name), F.col("n_docs")),
+                _points(F.col(f"lang_{name}"), of_language),
+                _points(F.col(f"corpus_{name}"), PRIOR - of_language),
+            )
+        ).alias(name)
+        for name in ALLOWANCES
+    ]
+    return frame.select("lang", "source", (F.col("n_docs") + PRIOR).alias("total"), *points).select(
         "lang",
         "source",
-        *[
-            F.when(F.col("n_docs") >= MIN_GROUP, _cutoff(F.col(name), step))
-            .otherwise(corpus[name])
-            .alias(f"max_{name}")
-            for name, step in ALLOWANCES.items()
-        ],
+        *[_cutoff(F.col(name), F.col("total"), step).alias(f"max_{name}") for name, step in ALLOWANCES.items()],
     )
 
 

@@ -83,6 +83,19 @@ def test_quality_measures(documents, empty, texts):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_small_sources_set_their_own_range(spark):
+    """A small source of tables keeps its usual symbols; a few such texts among prose are unusual."""
+    rng = random.Random(2)
+    prose = lambda k: " ".join(f"{rng.choice('abcdef')}{k}x{j}" for j in range(40))
+    table = lambda k: " | ".join(f"{k}c{j}" for j in range(40))
+    rows = [(k, prose(k), "en", "web") for k in range(400)] + [(1000 + k, table(k), "en", "web") for k in range(5)]
+    rows += [(2000 + k, table(k), "en", "tables") for k in range(12)] + [(3000 + k, prose(k), "en", "notes") for k in range(12)]
+    rows += [(4000, table(7), "en", "notes")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    lost = {row.doc_id for row in judged.where("NOT kept").collect()}
+    assert lost == {*range(1000, 1005), 4000}
+
+
 def test_languages(spark, empty):
     rng = random.Random(1)
     words = {"aa": ["the", "and", "thing"], "bb": ["der", "und", "schön"], "cc": ["que", "año", "para"]}
