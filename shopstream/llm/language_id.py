@@ -21,7 +21,7 @@ from shopstream.llm.words import text_slices
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 13
-#: Training reads about so many texts of each language, none longer than SAMPLE_CHARS.
+#: Training reads about so many texts of each language, and of longer ones a piece of SAMPLE_CHARS from a random place.
 SAMPLE_PER_LANGUAGE = 600
 SAMPLE_CHARS = 20_000
 #: A text is ambiguous if the best language is less likely than this.
@@ -70,16 +70,16 @@ def _grams(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarra
 
 def train(documents: DataFrame) -> Model | None:
     """Fit the bit classifiers on a bounded sample of labelled texts; None if there are no labelled texts."""
-    labelled = documents.where(
-        F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"\p{L}")
-    )
-    sizes = {row["lang"]: row["n"] for row in documents.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    sizes.pop(None, None)
+    places = F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("place")), places) + 1).cast("int")
+    piece = F.col("text").substr(start, F.lit(SAMPLE_CHARS)).alias("text")
+    labelled = documents.where(F.col("lang").isNotNull()).select("doc_id", "lang", piece).where(F.col("text").rlike(r"\p{L}"))
+    sizes = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_PER_LANGUAGE / n)])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = labelled.where(draw < share[F.col("lang")]).select("doc_id", "lang", "text").toPandas()
+    sample = labelled.where(draw < share[F.col("lang")]).toPandas()
     if sample.empty:
         return None
     sample = sample.sort_values(["doc_id", "lang", "text"])

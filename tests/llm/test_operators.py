@@ -108,6 +108,18 @@ def test_languages(spark, empty):
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
 
 
+def test_language_of_long_texts_only(spark):
+    """A language is learned from long texts alone, and texts without letters don't thin out its examples."""
+    words = {"aa": ["the", "and", "thing"], "bb": ["der", "und", "schön"]}
+    rows = [(k, " ".join(random.Random(k).choices(words["aa"], k=30)), "aa") for k in range(60)]
+    rows += [(100 + k, " ".join(random.Random(k).choices(words["bb"], k=6000)), "bb") for k in range(20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    blank = spark.range(1000, 1_000_000).selectExpr("id AS doc_id", "'12' AS text", "'aa' AS lang")
+    model = language_id.train(frame.unionByName(blank))
+    got = {row.doc_id: row.lang_pred for row in language_id.identify(frame, model).collect()}
+    assert got == {doc: lang for doc, _, lang in rows}
+
+
 def test_repeated_strings(documents, empty, texts):
     raw = {doc: (text or "").encode() for doc, text in texts.items()}
     counts = Counter(t[k : k + 400] for t in raw.values() for k in range(len(t) - 399))
