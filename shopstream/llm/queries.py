@@ -14,6 +14,7 @@ from shopstream.llm import (
     neighbour_graph,
     ngram_join,
     passage_dedup,
+    periodic_runs,
     piece_codec,
     quality_rules,
     string_dedup,
@@ -82,3 +83,21 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence statements in every document."""
     documents = read(spark, folder, "documents")
     return license_scan.scan(documents, license_scan.train(documents))
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """How many runs of repeated words every document has, the longest one, and digests of all runs and of what is left."""
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = periodic_runs.runs(documents).withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.col3")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

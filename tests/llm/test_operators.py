@@ -19,6 +19,7 @@ from shopstream.llm import (
     neighbour_graph,
     ngram_join,
     passage_dedup,
+    periodic_runs,
     piece_codec,
     quality_rules,
     string_dedup,
@@ -271,3 +272,37 @@ def test_license_wordings(documents):
         "A fishing license costs ten dollars.": [],
     }
     assert {text: [x[0] for x in license_scan.statements(text, model)] for text in wordings} == wordings
+
+
+def _runs_of(words):
+    """Every run by comparing each word with each later one."""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        same = [a == b for a, b in zip(words, words[period:])] + [False]
+        begin = 0
+        for k, equal in enumerate(same):
+            if not equal:
+                if k + period - begin >= max(12, 2 * period):
+                    found.setdefault((begin, k + period - begin), period)
+                begin = k + 1
+    return sorted((begin, period, length) for (begin, length), period in found.items())
+
+
+def test_periodic_runs(spark, texts, empty):
+    """Against a brute-force version, also on one repeated word, Thue-Morse and Fibonacci words."""
+    morse, fibonacci, before = "a", "ab", "a"
+    while len(morse) < 500:
+        morse, fibonacci, before = morse + morse.translate({97: 98, 98: 97}), fibonacci + before, fibonacci
+    more = [" ".join(x[:700]) for x in (morse, fibonacci, "a" * 700, "abcabcab" * 9, "x" + "abcdefghijkl" * 3 + "aby")]
+    more += [f"{text} {' '.join(text.split()[:150])}" for text in texts.values() if text and len(text) < 3000]
+    rows = list(enumerate([*more, None, "", " ", "one"]))
+    frame = spark.createDataFrame([(doc, text, "x") for doc, text in rows], "doc_id long, text string, runs string")
+    got = {row.doc_id: row for row in periodic_runs.runs(frame).collect()}
+    for doc, text in rows:
+        words = re.findall(WORD, text or "")
+        expected, gone = _runs_of(words), set()
+        assert [(run.start, run.period, run.length) for run in got[doc].runs] == expected
+        for begin, period, length in expected:
+            gone.update(range(begin + period, begin + length))
+        assert got[doc].collapsed == " ".join(word for k, word in enumerate(words) if k not in gone)
+    assert periodic_runs.runs(empty).count() == 0
