@@ -22,6 +22,7 @@ from shopstream.llm import (
     periodic_runs,
     piece_codec,
     quality_rules,
+    spelling,
     string_dedup,
 )
 
@@ -306,3 +307,41 @@ def test_periodic_runs(spark, texts, empty):
             gone.update(range(begin + period, begin + length))
         assert got[doc].collapsed == " ".join(word for k, word in enumerate(words) if k not in gone)
     assert periodic_runs.runs(empty).count() == 0
+
+
+def _one_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+
+
+def test_spelling_variants(spark, empty):
+    """Against comparing every word with every other."""
+    rng = random.Random(5)
+    words = {"".join(rng.choices("aabé", k=rng.choice([7, 7, 8, 8, 9]))) for _ in range(400)} | {"a" * 7, "a" * 8, "é" * 30_000}
+    counts = {word: rng.choice([2, 3, 4, 40, 400, 4000]) for word in words}
+    near = {word: [other for other in words if _one_apart(word, other)] for word in words}
+    form = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        if best and counts[best] >= 10 * counts[word]:
+            form[word] = best
+    got = {row.word: row for row in spelling.variants(spark.createDataFrame(list(counts.items()), "word string, n long")).collect()}
+    assert set(got) == words and len(form) > 50
+    for word in words:
+        root = word
+        while root in form:
+            root = form[root]
+        row = got[word]
+        expected = (form.get(word), root, counts[word], len(near[word]), counts.get(form.get(word)))
+        assert (row.form, row.root, row.n, row.n_near, row.form_n) == expected
+    assert spelling.variants(spelling.count_words(empty)).count() == 0
+
+
+def test_counted_words(spark):
+    """Borders of texts end words, and only A-Z are lower-cased."""
+    texts = ["Abcdefg", "abcdefg", "xabcdefÀ1ABCDEFÉß", None, "", "abcdefÉß. short xabcdefÀ", "abcdefÉ", "onceonly"]
+    frame = spark.createDataFrame([(text, "w") for text in texts], "text string, word string").coalesce(1)
+    got = {row.word: row.n for row in spelling.count_words(frame).collect()}
+    assert got == {"abcdefg": 2, "xabcdefÀ": 2, "abcdefÉß": 2}
