@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (
+    context_mixing,
     language_id,
     license_scan,
     mixture_packing,
@@ -101,3 +102,11 @@ def repetition_digests(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is, by a model of nine tenths of them."""
+    documents = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = context_mixing.score(documents, ~held_out)
+    return scored.withColumn("held_out", held_out)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import (
     chat_format,
+    context_mixing,
     language_id,
     license_scan,
     mixture_packing,
@@ -345,3 +346,35 @@ def test_counted_words(spark):
     frame = spark.createDataFrame([(text, "w") for text in texts], "text string, word string").coalesce(1)
     got = {row.word: row.n for row in spelling.count_words(frame).collect()}
     assert got == {"abcdefg": 2, "xabcdefÀ": 2, "abcdefÉß": 2}
+
+
+def test_likelihoods(spark, empty):
+    """Counts and base score against a direct computation; held-out texts in order are likelier than shuffled ones."""
+    rng = random.Random(4)
+    follows = {word: rng.sample(range(60), 2) for word in range(60)}
+
+    def chain(size):
+        word, out = rng.randrange(60), []
+        for _ in range(size):
+            word = rng.choice(follows[word])
+            out.append(f"Word{word}")
+        return out
+
+    texts = {doc: chain(rng.randint(1, 120)) for doc in range(600)}
+    texts |= {1000 + doc: chain(80) for doc in range(20)}
+    texts |= {2000 + doc: rng.sample(texts[1000 + doc], 80) for doc in range(20)}
+    texts |= {3000: ["new", "x" * 9000], 3001: []}
+    rows = [(doc, " ".join(words), doc < 1000) for doc, words in texts.items()] + [(3002, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, use boolean")
+    got = {row.doc_id: row for row in context_mixing.score(frame, F.col("use")).collect()}
+    tokens = {doc: [*(word.lower() for word in words), None] for doc, words in (texts | {3002: []}).items()}
+    counts = Counter(token for doc in range(600) for token in tokens[doc])
+    total = sum(counts.values())
+    for doc, own in tokens.items():
+        base = sum(np.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own)
+        assert (got[doc].n_tokens, got[doc].n_known) == (len(own), sum(counts[token] > 0 for token in own))
+        assert got[doc].train_tokens == total and got[doc].base_score == pytest.approx(base)
+        assert got[doc].score < 0
+    assert all(got[1000 + k].score > got[2000 + k].score + 20 and got[1000 + k].score > got[1000 + k].base_score for k in range(20))
+    assert context_mixing.score(empty, F.lit(True)).count() == 0
+    assert context_mixing.score(frame, F.lit(False)).where("score <= 0").count() == len(rows)
