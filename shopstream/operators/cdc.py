@@ -120,6 +120,33 @@ def order_rejects(db_changes: DataFrame, db_name: str = SOURCE_DB) -> DataFrame:
     return kept.unionByName(no_id).withColumn("pos", F.col("pos").cast("int"))
 
 
+def state_changes(db_changes: DataFrame, table: str = "order_info", fields=STATE_FIELDS,
+                  db_name: str = SOURCE_DB) -> DataFrame:
+    """Every insert, update and delete of a row with an id: its fields as text, ``last_change_id``,
+    ``last_pos``, ``last_exec_ms`` and ``deleted``."""
+    rows = row_changes(db_changes, [table], ("INSERT", "UPDATE", "DELETE"), db_name)
+    return (rows.where(J.present(F.col("m")["id"]))
+            .select(*[F.col("m")[f].alias(f) for f in fields], F.col("change_id").alias("last_change_id"),
+                    F.col("pos").cast("int").alias("last_pos"), F.col("exec_ms").alias("last_exec_ms"),
+                    (F.col("event_type") == "DELETE").alias("deleted")))
+
+
+def latest_state(changes: DataFrame) -> DataFrame:
+    """The greatest change (last_change_id, last_pos) of each id, deletes included.
+
+    Deletes stay as tombstones, so that an older change that arrives later revives nothing. Applying this to
+    parts of the changes first, in any order, gives the same rows.
+    """
+    best = changes.groupBy(F.col("id").alias("kid")).agg(
+        F.max_by(F.struct(*changes.columns), F.struct("last_change_id", "last_pos")).alias("b"))
+    return best.select("b.*")
+
+
+def present_state(latest: DataFrame) -> DataFrame:
+    """The rows that are not deleted."""
+    return latest.where(~F.col("deleted")).drop("deleted", "last_pos")
+
+
 def order_state(db_changes: DataFrame, db_name: str = SOURCE_DB) -> DataFrame:
     """Current state of each order after every insert, update and delete.
 
@@ -127,34 +154,7 @@ def order_state(db_changes: DataFrame, db_name: str = SOURCE_DB) -> DataFrame:
     leaves no row. The result does not depend on read order and is unchanged by
     applying the same entries again.
     """
-    rows = row_changes(db_changes, ["order_info"], ("INSERT", "UPDATE", "DELETE"), db_name)
-    keyed = rows.where(J.present(F.col("m")["id"]))
-    best = keyed.groupBy(F.col("m")["id"].alias("kid")).agg(
-        F.max_by(F.struct("event_type", "change_id", "exec_ms", "m"),
-                 F.struct("change_id", "pos")).alias("b"))
-    return (best.where(F.col("b.event_type") != "DELETE")
-            .select(*[F.col("b.m")[f].alias(f) for f in STATE_FIELDS],
-                    F.col("b.change_id").alias("last_change_id"),
-                    F.col("b.exec_ms").alias("last_exec_ms")))
-
-
-def merge_order_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of row changes (as from :func:`row_changes`, with pos) to a
-    state table carrying ``last_change_id`` and ``last_pos``; returns the new state.
-
-    Deletes are kept as tombstones (``deleted`` true) so that a replayed older
-    insert cannot resurrect a deleted order; readers filter them out.
-    """
-    incoming = (changes.where(J.present(F.col("m")["id"]))
-                .select(*[F.col("m")[f].alias(f) for f in STATE_FIELDS],
-                        F.col("change_id").alias("last_change_id"),
-                        F.col("pos").cast("int").alias("last_pos"),
-                        F.col("exec_ms").alias("last_exec_ms"),
-                        (F.col("event_type") == "DELETE").alias("deleted")))
-    both = state.unionByName(incoming)
-    best = both.groupBy("id").agg(F.max_by(F.struct(*both.columns),
-                                           F.struct("last_change_id", "last_pos")).alias("b"))
-    return best.select("b.*")
+    return present_state(latest_state(state_changes(db_changes, db_name=db_name)))
 
 
 def order_status_daily(state: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstream import DEFAULT_ZONE
 from shopstream.operators.dau import DAU_COLUMNS, compact_dau_rows, earliest_key
 from shopstream.operators.logs import startups
-from shopstream.sinks.tables import write_batch
+from shopstream.sinks.catalog import KeyedTable
 from shopstream.streaming.common import LOG_WATERMARK, event_time, start
 
 
@@ -30,34 +30,33 @@ def first_startups_stream(posts: DataFrame, zone: str = DEFAULT_ZONE,
                          for c in DAU_COLUMNS])
 
 
-def start_dau(posts: DataFrame, table: str, checkpoint: str, zone: str = DEFAULT_ZONE,
+# DAU rows as stored, the day last because it partitions the table.
+DAU_TABLE_COLUMNS = (", ".join(f"{c} {'bigint' if c == 'ts' else 'string'}" for c in DAU_COLUMNS if c != "logDate")
+                     + ", logDate string")
+
+
+def dau_table(name: str, fold_every: int = 50) -> KeyedTable:
+    """The DAU table, keyed by day and device and partitioned by day."""
+    return KeyedTable(name, DAU_TABLE_COLUMNS, compact_dau_rows, "logDate", fold_every)
+
+
+def start_dau(posts: DataFrame, table: KeyedTable, checkpoint: str, zone: str = DEFAULT_ZONE,
               watermark: str = LOG_WATERMARK, trigger_seconds: float | None = 3.0, on_batch=None):
-    """Upsert first startups into the DAU table at ``table`` every trigger."""
+    """Upsert first startups into the DAU table every trigger."""
     rows = first_startups_stream(posts, zone, watermark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table, batch_id, "logDate")
+        table.merge(df, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
     return start(rows, batch, checkpoint, trigger_seconds, "dau", "update")
 
 
-def read_dau(spark: SparkSession, table: str) -> DataFrame:
-    """The DAU table: earliest row per (logDate, mid) over all batches."""
-    rows = spark.read.parquet(table).withColumn("logDate", F.col("logDate").cast("string"))
-    return compact_dau_rows(rows)
-
-
-def compact_dau_table(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Write one clean row per (logDate, mid) of ``table`` to ``target``, by day.
+def compact_dau_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """Leave one clean row per day and device in the table's own files, day by day.
 
-    The compacted copy is written as a new folder and replaces nothing in
-    place: readers switch to ``target`` once the write has committed, which is
-    atomic from their point of view. Compacting a compacted table changes
-    nothing.
+    Readers find the same rows before, meanwhile and after; a compacted table stays as it is.
     """
-    clean = read_dau(spark, table)
-    clean.write.mode("overwrite").partitionBy("logDate").parquet(target)
-    return (spark.read.parquet(target).withColumn("logDate", F.col("logDate").cast("string"))
-            .select(*DAU_COLUMNS))
+    table.fold(spark)
+    return table.read(spark)

@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from shopstream import DEFAULT_ZONE
 from shopstream.operators.reports import daily_totals
 from shopstream.streaming.common import FEED_WATERMARK, LOG_WATERMARK
-from shopstream.streaming.dau import read_dau, start_dau
+from shopstream.sinks.catalog import KeyedTable
+from shopstream.streaming.dau import dau_table, start_dau
 from shopstream.streaming.orders import read_orders, start_order_ingest
 
 
-def refresh_totals(spark: SparkSession, dau_table: str, orders_out: str, totals: str,
+def refresh_totals(spark: SparkSession, table: KeyedTable, orders_out: str, totals: str,
                    tag: str) -> None:
     """Recompute all per-day totals and write them as refresh ``tag``."""
     # Stamped before the tables are listed: the refresh with the latest stamp has seen every
     # batch that was written before any other refresh began.
     stamp = time.time_ns()
     try:
-        dau = read_dau(spark, dau_table)
+        dau = table.read(spark)
         orders = read_orders(spark, orders_out)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -39,18 +40,21 @@ def refresh_totals(spark: SparkSession, dau_table: str, orders_out: str, totals:
      .write.mode("overwrite").parquet(f"{totals}/refresh={tag}"))
 
 
-def start_daily_totals(posts: DataFrame, changes: DataFrame, out: str, checkpoint: str,
+def start_daily_totals(posts: DataFrame, changes: DataFrame, dau_name: str, out: str, checkpoint: str,
                        zone: str = DEFAULT_ZONE, log_watermark: str = LOG_WATERMARK,
                        feed_watermark: str = FEED_WATERMARK,
                        trigger_seconds: float | None = 3.0):
-    """Start the DAU and order streams feeding the totals; returns both queries."""
+    """Start the DAU and order streams feeding the totals; returns both queries.
+
+    ``dau_name`` names the DAU table in the catalog.
+    """
     spark = posts.sparkSession
-    dau_table, orders_out, totals = f"{out}/dau", f"{out}/orders", f"{out}/totals"
-    q1 = start_dau(posts, dau_table, f"{checkpoint}/dau", zone, log_watermark, trigger_seconds,
-                   on_batch=lambda b: refresh_totals(spark, dau_table, orders_out, totals, f"dau-{b}"))
+    table, orders_out, totals = dau_table(dau_name), f"{out}/orders", f"{out}/totals"
+    q1 = start_dau(posts, table, f"{checkpoint}/dau", zone, log_watermark, trigger_seconds,
+                   on_batch=lambda b: refresh_totals(spark, table, orders_out, totals, f"dau-{b}"))
     q2 = start_order_ingest(changes, orders_out, f"{checkpoint}/orders", feed_watermark,
                             trigger_seconds,
-                            on_batch=lambda b: refresh_totals(spark, dau_table, orders_out, totals,
+                            on_batch=lambda b: refresh_totals(spark, table, orders_out, totals,
                                                               f"orders-{b}"))
     return q1, q2
 
