@@ -50,3 +50,10 @@ def day_start(ms: int, zone: str) -> int:
     """Epoch ms at which the day of ``ms`` began in ``zone``."""
     day = dt.datetime.fromtimestamp(ms / 1000, ZoneInfo(zone)).date().isoformat()
     return ms_bounds(day, day, zone)[0]
+
+
+def text_to_ms(text: Column) -> Column:
+    """Epoch ms of ``yyyy-MM-dd HH:mm:ss`` text in UTC, NULL for other text; the session's zone never enters."""
+    shape = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    since = F.when(shape, text).try_cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return since.cast("interval second").cast("bigint") * 1000

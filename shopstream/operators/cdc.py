@@ -8,7 +8,7 @@ copies, which spares a separate de-duplication shuffle of the wide entries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import json_text as J
@@ -163,6 +163,34 @@ def order_status_daily(state: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def order_status_history(db_changes: DataFrame, db_name: str = SOURCE_DB) -> DataFrame:
+    """The periods in which each order kept one status, numbered per order.
+
+    A delete ends a period; the order may come back with a new one. ``to_ms`` is null for the period that lasts.
+    """
+    changes = state_changes(db_changes, fields=("id", "order_status"), db_name=db_name)
+    order = Window.partitionBy("id").orderBy("last_change_id", "last_pos")
+    at = F.struct("last_change_id", "last_pos")
+    # A redelivered entry repeats its place in the feed.
+    once = changes.withColumn("again", F.lag(at).over(order).eqNullSafe(at)).where(~F.col("again"))
+    changed = (F.lag("deleted", 1, True).over(order)
+               | ~F.lag("order_status").over(order).eqNullSafe(F.col("order_status")))
+    borders = once.withColumn("begins", ~F.col("deleted") & changed).where(F.col("begins") | F.col("deleted"))
+    periods = borders.withColumns({
+        "seq": F.count_if("begins").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+        "to_ms": F.lead("last_exec_ms").over(order), "ended": F.lead("deleted", 1, False).over(order)})
+    return periods.where("begins").select("id", "seq", "order_status", F.col("last_exec_ms").alias("from_ms"), "to_ms",
+                                          F.col("ended").alias("deleted"))
+
+
+def order_funnel_daily(state: DataFrame) -> DataFrame:
+    """Orders per creation day, and how many of them are paid, shipped or cancelled now."""
+    status = F.col("order_status")
+    return (state.groupBy(F.substring("create_time", 1, 10).alias("create_date"))
+            .agg(F.count(F.lit(1)).alias("created"), F.count_if(status.isin("1002", "1004")).alias("paid"),
+                 F.count_if(status == "1004").alias("shipped"), F.count_if(status == "1003").alias("cancelled")))
+
+
 def order_lines(db_changes: DataFrame, db_name: str = SOURCE_DB) -> DataFrame:
     """Inserted order lines, one per line id (greatest change kept), with arrival."""
     return latest_inserts(db_changes, "order_detail", LINE_FIELDS, db_name).drop("m")

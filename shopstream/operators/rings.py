@@ -14,7 +14,7 @@ are written as a table in the shared folder every round so lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream import DEFAULT_ZONE
@@ -66,3 +66,25 @@ def account_device_rings(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFr
         F.count_if(F.col("node_type") == "account").alias("accounts"))
     return nodes.join(sizes, "component").select("node_type", "node", "component",
                                                   "devices", "accounts")
+
+
+def coupon_ring_alerts(app_log: DataFrame, alerts: DataFrame, min_accounts: int = 3,
+                       zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Rings of at least ``min_accounts`` accounts with the alerts of their devices, most alerts first."""
+    nodes = account_device_rings(app_log, zone).where(F.col("accounts") >= min_accounts)
+    devices = nodes.where(F.col("node_type") == "device").select("component", "devices", "accounts", F.col("node").alias("mid"))
+    raised = alerts.select("mid", "id", "ts", "uids")
+    found = devices.join(raised, "mid", "left")
+    counted = found.groupBy("component").agg(
+        F.first("devices").alias("devices"), F.first("accounts").alias("accounts"), F.count("id").alias("alerts"),
+        F.count_distinct(F.when(F.col("id").isNotNull(), F.col("mid"))).alias("alert_devices"),
+        F.min("ts").alias("first_alert"), F.max("ts").alias("last_alert"))
+    people = (found.select("component", F.explode("uids").alias("uid")).groupBy("component")
+              .agg(F.count_distinct("uid").alias("alert_accounts")))
+    # Few counts differ, so ranks come from a table of these.
+    sizes = counted.groupBy("alerts").agg(F.count(F.lit(1)).alias("rings"))
+    above = F.sum("rings").over(Window.orderBy(F.desc("alerts")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = sizes.select("alerts", (F.coalesce(above, F.lit(0)) + 1).alias("rank"))
+    return (counted.join(people, "component", "left").join(ranks, "alerts")
+            .select("component", "devices", "accounts", "alerts", "alert_devices",
+                    F.coalesce("alert_accounts", F.lit(0)).alias("alert_accounts"), "first_alert", "last_alert", "rank"))

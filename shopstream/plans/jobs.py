@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import DEFAULT_ZONE
-from shopstream.operators import activity, alerts, cdc, dau, intake, logs, reports, rings, sales
+from shopstream.operators import (
+    activity, alerts, baskets, cdc, dau, intake, logs, reports, rings, sales, sessions,
+)
 from shopstream.sources import read_app_log, read_db_changes, read_user_dimension
 
 DEFAULT_DAY = "2024-03-17"
@@ -256,3 +258,47 @@ def daily_totals(spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE) -
     return reports.daily_totals(daily_active_devices(spark, base_dir, zone),
                                 cdc.accepted_orders(read_db_changes(spark, base_dir)))
 
+
+# ---- sessions, attribution and baskets ------------------------------------------------
+
+def device_sessions(spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE,
+                    idle_ms: int = sessions.IDLE_MS) -> DataFrame:
+    return sessions.device_sessions(read_app_log(spark, base_dir), zone, idle_ms)
+
+
+def order_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions.order_attribution(cdc.accepted_orders(read_db_changes(spark, base_dir)), read_app_log(spark, base_dir))
+
+
+def conversion_funnel(spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    return sessions.conversion_funnel(read_app_log(spark, base_dir),
+                                      cdc.accepted_orders(read_db_changes(spark, base_dir)), zone)
+
+
+def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cdc.order_status_history(read_db_changes(spark, base_dir))
+
+
+def order_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cdc.order_funnel_daily(order_state_merge(spark, base_dir))
+
+
+def coupon_ring_alerts(spark: SparkSession, base_dir: str, min_accounts: int = 3, zone: str = DEFAULT_ZONE) -> DataFrame:
+    return rings.coupon_ring_alerts(read_app_log(spark, base_dir), coupon_alerts(spark, base_dir, zone), min_accounts, zone)
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    changes = read_db_changes(spark, base_dir)
+    return baskets.bought_together(cdc.accepted_orders(changes), cdc.order_lines(changes))
+
+
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    changes = read_db_changes(spark, base_dir)
+    carts = cdc.present_state(cdc.latest_state(cdc.state_changes(changes, "cart_info", baskets.CART_FIELDS)))
+    return baskets.abandoned_carts(carts, cdc.accepted_orders(changes), cdc.order_lines(changes))
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    changes = read_db_changes(spark, base_dir)
+    payments = cdc.present_state(cdc.latest_state(cdc.state_changes(changes, "payment_info", baskets.PAYMENT_FIELDS)))
+    return baskets.payment_reconciliation(cdc.order_state(changes), payments)

@@ -344,3 +344,125 @@ ORACLES["log_intake"] = "WITH " + _POSTS + """
              AS stamped,
            logDate AS dt
     FROM posts WHERE is_obj"""
+
+_STATE = """
+state_{t} AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY m['id'] ORDER BY change_id DESC, pos DESC) rn
+                 FROM rows_{t} WHERE coalesce(m['id'], '') <> '')
+  WHERE rn = 1 AND event_type <> 'DELETE'
+)"""
+_ALL_CHANGES = "'INSERT', 'UPDATE', 'DELETE'"
+
+# Every log of a device and account with the last startup before it, unless a pause lies between.
+_SESSIONS = _POSTS + """,
+logs AS (
+  SELECT log_offset, json_extract_string(body, '$.mid') AS mid,
+         nullif(json_extract_string(body, '$.uid'), '') AS uid, json_extract_string(body, '$.logType') AS logType,
+         json_extract_string(body, '$.eventId') AS eventId, json_extract_string(body, '$.channel') AS channel,
+         received_ms AS ts
+  FROM posts WHERE is_obj AND json_extract_string(body, '$.logType') IN ('startup', 'event')
+    AND json_extract_string(body, '$.mid') <> ''
+),
+marked AS (
+  SELECT *, CASE WHEN logType = 'startup' THEN log_offset
+                 WHEN ts - lag(ts) OVER (PARTITION BY mid, uid ORDER BY ts, log_offset) > 1800000 THEN -1 END AS mark
+  FROM logs
+),
+placed AS (
+  SELECT * FROM (SELECT *, last_value(mark IGNORE NULLS) OVER (PARTITION BY mid, uid ORDER BY ts, log_offset
+                           ROWS UNBOUNDED PRECEDING) AS session_id FROM marked)
+  WHERE session_id >= 0
+)"""
+
+_ATTRIBUTED = _STARTUPS + ", " + _CHECKED[len("WITH "):] + """,
+attributed AS (
+  SELECT o.id AS order_id, o.user_id, o.create_time, o.total_amount, s.log_offset AS startup_offset,
+         s.ts AS startup_ms, s.mid, s.channel, s.area, s.os, s.version
+  FROM accepted o LEFT JOIN startups s ON s.uid = o.user_id AND s.uid <> ''
+       AND s.ts <= epoch_ms(CAST(o.create_time AS TIMESTAMP))
+  QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY s.ts DESC NULLS LAST, s.log_offset DESC) = 1
+)"""
+
+ORACLES["device_sessions"] = "WITH " + _SESSIONS + """,
+    counts AS (SELECT session_id, map_from_entries(list((eventId, n))) AS event_counts FROM (
+        SELECT session_id, eventId, count(*) AS n FROM placed
+        WHERE logType = 'event' AND eventId IS NOT NULL GROUP BY ALL) GROUP BY session_id)
+    SELECT p.session_id, any_value(mid) AS mid, any_value(uid) AS uid,
+           strftime(make_timestamp(min(ts) * 1000), '%Y-%m-%d') AS logDate, min(ts) AS start_ms, max(ts) AS end_ms,
+           max(ts) - min(ts) AS length_ms, count(*) FILTER (WHERE logType = 'event') AS events,
+           coalesce(any_value(event_counts), MAP {}) AS event_counts
+    FROM placed p LEFT JOIN counts c ON p.session_id = c.session_id GROUP BY p.session_id"""
+
+ORACLES["order_attribution"] = "WITH " + _ATTRIBUTED + " SELECT * FROM attributed"
+
+ORACLES["conversion_funnel"] = "WITH " + _ATTRIBUTED + ", " + _SESSIONS[len(_POSTS) + 2:] + """,
+    clicks AS (SELECT session_id, min((ts, log_offset)) AS clicked FROM placed WHERE eventId = 'clickItem' GROUP BY ALL),
+    carts AS (SELECT p.session_id, min(ts) AS ts FROM placed p JOIN clicks c ON p.session_id = c.session_id
+              WHERE eventId = 'addCart' AND (ts, log_offset) > clicked GROUP BY ALL),
+    bought AS (SELECT DISTINCT session_id FROM carts JOIN attributed ON startup_offset = session_id
+               WHERE epoch_ms(CAST(create_time AS TIMESTAMP)) // 1000 >= ts // 1000)
+    SELECT strftime(make_timestamp(p.ts * 1000), '%Y-%m-%d') AS logDate, channel, count(*) AS sessions,
+           count(clicks.session_id) AS clicked, count(carts.session_id) AS carted, count(bought.session_id) AS ordered
+    FROM placed p LEFT JOIN clicks ON clicks.session_id = log_offset LEFT JOIN carts ON carts.session_id = log_offset
+         LEFT JOIN bought ON bought.session_id = log_offset
+    WHERE logType = 'startup' GROUP BY ALL"""
+
+ORACLES["order_status_history"] = "WITH " + _ROWS.format(t="order_info", types=_ALL_CHANGES) + """,
+    once AS (SELECT DISTINCT ON (change_id, pos) m['id'] AS id, m['order_status'] AS status, event_type = 'DELETE' AS gone,
+                    change_id, pos, exec_ms FROM rows_order_info WHERE coalesce(m['id'], '') <> ''),
+    flagged AS (SELECT *, NOT gone AND (coalesce(lag(gone) OVER w, true)
+                       OR lag(status) OVER w IS DISTINCT FROM status) AS begins
+                FROM once WINDOW w AS (PARTITION BY id ORDER BY change_id, pos)),
+    numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER w AS seq, lead(exec_ms) OVER w AS next_ms,
+                        coalesce(lead(gone) OVER w, false) AS next_gone
+                 FROM flagged WINDOW w AS (PARTITION BY id ORDER BY change_id, pos))
+    SELECT id, CAST(seq AS INTEGER) AS seq, any_value(status) AS order_status, min_by(exec_ms, (change_id, pos)) AS from_ms,
+           arg_max_null(next_ms, (change_id, pos)) AS to_ms, max_by(next_gone, (change_id, pos)) AS deleted
+    FROM numbered WHERE NOT gone GROUP BY id, seq"""
+
+ORACLES["order_funnel_daily"] = "WITH " + _ROWS.format(t="order_info", types=_ALL_CHANGES) + ", " \
+    + _STATE.format(t="order_info") + """
+    SELECT substring(m['create_time'], 1, 10) AS create_date, count(*) AS created,
+           count(*) FILTER (WHERE m['order_status'] IN ('1002', '1004')) AS paid,
+           count(*) FILTER (WHERE m['order_status'] = '1004') AS shipped,
+           count(*) FILTER (WHERE m['order_status'] = '1003') AS cancelled
+    FROM state_order_info GROUP BY ALL"""
+
+ORACLES["bought_together"] = _CHECKED + ", " + _LINES + """,
+    items AS (SELECT DISTINCT d.order_id, d.sku_id FROM lines d JOIN accepted a ON d.order_id = a.id WHERE d.sku_id <> ''),
+    single AS (SELECT sku_id, count(*) AS n FROM items GROUP BY ALL)
+    SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+           count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+    FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
+         JOIN single x ON x.sku_id = a.sku_id JOIN single y ON y.sku_id = b.sku_id GROUP BY ALL"""
+
+ORACLES["abandoned_carts"] = _CHECKED + ", " + _LINES + ", " + _ROWS.format(t="cart_info", types=_ALL_CHANGES) + ", " \
+    + _STATE.format(t="cart_info") + """,
+    carts AS (SELECT m['id'] AS cart_id, m['user_id'] AS user_id, m['sku_id'] AS sku_id, m['sku_name'] AS sku_name,
+                     m['cart_price'] AS cart_price, m['sku_num'] AS sku_num, m['create_time'] AS create_time
+              FROM state_cart_info)
+    SELECT * FROM carts c WHERE NOT EXISTS (
+        SELECT 1 FROM accepted a JOIN lines d ON d.order_id = a.id
+        WHERE a.user_id = c.user_id AND d.sku_id = c.sku_id AND c.user_id <> '' AND c.sku_id <> ''
+          AND (try_strptime(c.create_time, '%Y-%m-%d %H:%M:%S') IS NULL OR a.create_time >= c.create_time))"""
+
+ORACLES["payment_reconciliation"] = "WITH " + _ROWS.format(t="order_info", types=_ALL_CHANGES) + ", " \
+    + _STATE.format(t="order_info") + ", " + _ROWS.format(t="payment_info", types=_ALL_CHANGES) + ", " \
+    + _STATE.format(t="payment_info") + """,
+    money AS (SELECT nullif(m['order_id'], '') AS order_id, CASE WHEN regexp_full_match(m['total_amount'],
+                '-?[0-9]+(\\.[0-9]{1,2})?') THEN TRY_CAST(m['total_amount'] AS DECIMAL(16,2)) END AS amount
+              FROM state_payment_info),
+    paid AS (SELECT order_id, count(*) AS payments,
+                    CASE WHEN count(amount) = count(*) THEN CAST(sum(amount) AS DECIMAL(26,2)) END AS paid_amount
+             FROM money GROUP BY ALL),
+    orders AS (SELECT m['id'] AS id, m['order_status'] AS order_status, CASE WHEN regexp_full_match(m['total_amount'],
+                '-?[0-9]+(\\.[0-9]{1,2})?') THEN TRY_CAST(m['total_amount'] AS DECIMAL(16,2)) END AS order_amount
+               FROM state_order_info)
+    SELECT coalesce(id, order_id) AS order_id, order_status, order_amount, coalesce(payments, 0) AS payments, paid_amount,
+           CASE WHEN id IS NULL THEN 'no_order'
+                WHEN payments IS NULL AND order_status IN ('1002', '1004') THEN 'missing_payment'
+                WHEN payments IS NULL THEN 'open' WHEN payments > 1 THEN 'repeated_payment'
+                WHEN order_status IN ('1002', '1004') THEN
+                  CASE WHEN order_amount = paid_amount THEN 'settled' ELSE 'wrong_amount' END
+                ELSE 'not_paid' END AS result
+    FROM orders FULL OUTER JOIN paid ON id = order_id"""
