@@ -10,7 +10,8 @@ a 3 s slide) and collects each window's events. Instead:
 
 1. Events are cut into slide-sized slots. An event in slot s lies in the
    windows numbered s+1 .. s+n (n = length/slide), so each (device, account)
-   with coupons covers runs of window numbers, and so do a device's clicks.
+   with coupons covers runs of window numbers, and so do a device's clicks. Runs
+   are cut where the next slot takes over, which a block of slots can tell by itself.
 2. The runs become +1/-1 change points; a running sum over window numbers
    gives, for every stretch of windows, the distinct coupon accounts and the
    clicks covering it. The running sum is taken in two levels (per block of
@@ -57,15 +58,18 @@ def alert_events(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         "log_offset", "mid", "uid", "eventId", "itemId", "ts")
 
 
-def _runs(points: DataFrame, keys, n: int) -> DataFrame:
-    """Merge slots into runs of covered window numbers [k0, k1] per ``keys``."""
-    w = Window.partitionBy(*keys).orderBy("s")
-    gap = F.col("s") - F.lag("s").over(w)
-    flagged = points.withColumn("new_run", F.when(gap.isNull() | (gap > n), 1).otherwise(0))
-    run_id = F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (flagged.withColumn("run", run_id)
-            .groupBy(*keys, "run")
-            .agg((F.min("s") + 1).alias("k0"), (F.max("s") + n).alias("k1")))
+def _covered(points: DataFrame, keys, n: int, block: int) -> DataFrame:
+    """Window numbers [k0, k1] that each slot covers up to its key's next slot, so that no number is covered twice.
+
+    Each block of slots is sorted by itself. A slot near the start of its block is shown to the block before, too,
+    where the last slot may have to end at it.
+    """
+    blk = F.floor(F.col("s") / block)
+    near = F.when(F.col("s") % block < n, F.struct((blk - 1).alias("blk"), F.lit(False).alias("own")))
+    seen = points.select("*", F.inline(F.array_compact(F.array(F.struct(blk.alias("blk"), F.lit(True).alias("own")), near))))
+    following = F.lead("s").over(Window.partitionBy(*keys, "blk").orderBy("s"))
+    ends = seen.withColumn("k1", F.least(F.col("s") + n, following))
+    return ends.where("own").select(*keys, (F.col("s") + 1).alias("k0"), "k1")
 
 
 def qualifying_stretches(ev: DataFrame, slide_ms: int = ALERT_SLIDE_MS,
@@ -78,8 +82,9 @@ def qualifying_stretches(ev: DataFrame, slide_ms: int = ALERT_SLIDE_MS,
     coupons = (slotted.where((F.col("eventId") == COUPON) & J.present(F.col("uid")))
                .select("mid", "uid", "s").distinct())
     clicks = slotted.where(F.col("eventId") == CLICK).select("mid", "s").distinct()
-    c_runs = _runs(coupons, ("mid", "uid"), n)
-    k_runs = _runs(clicks, ("mid",), n)
+    block = max(block, n)
+    c_runs = _covered(coupons, ("mid", "uid"), n, block)
+    k_runs = _covered(clicks, ("mid",), n, block)
 
     def edges(runs, du, dc):
         # Both ends of a run in one pass: +1 where it starts, -1 after it ends.
@@ -90,6 +95,7 @@ def qualifying_stretches(ev: DataFrame, slide_ms: int = ALERT_SLIDE_MS,
 
     changes = (edges(c_runs, 1, 0).unionByName(edges(k_runs, 0, 1))
                .groupBy("mid", "k").agg(F.sum("du").alias("du"), F.sum("dc").alias("dc"))
+               .where("du <> 0 OR dc <> 0")
                .withColumn("blk", F.floor(F.col("k") / F.lit(block))))
     wb = Window.partitionBy("mid").orderBy("blk")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)

@@ -28,15 +28,21 @@ def new_database(spark: SparkSession, purpose: str) -> str:
 
 
 def create_table(spark: SparkSession, name: str, columns: str, partitions: list[str]) -> None:
-    """Create the table if it does not exist yet; ``columns`` include those that partition it."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partitions)})")
+    """Create the table if it does not exist yet; ``columns`` include those that partition it.
+
+    It names its location, which makes it external: dropping a partition leaves the files to readers that still use them.
+    """
+    database, table = name.split(".")
+    folder = spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()["info_value"]
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partitions)}) "
+              f"LOCATION '{folder}/{table}'")
 
 
 def columns_of(rows: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 
 
-def _partitions(spark: SparkSession, name: str) -> set[tuple[str, ...]]:
+def partitions_of(spark: SparkSession, name: str) -> set[tuple[str, ...]]:
     """The values of every partition, in the order of the partition columns."""
     listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
     return {tuple(part.split("=", 1)[1] for part in row[0].split("/")) for row in listed}
@@ -58,7 +64,7 @@ def replace_partitions(rows: DataFrame, name: str, columns: list[str],
     rows.write.partitionBy(*columns).parquet(folder)
     written = (spark.read.schema(rows.schema).parquet(folder).groupBy(*columns)
                .agg(F.min("_metadata.file_path").alias("file")).collect())
-    before = _partitions(spark, name)
+    before = partitions_of(spark, name)
     found = {tuple(row[c] for c in columns): row["file"].rsplit("/", 1)[0] for row in written}
     added = [f"{_spec(columns, values)} LOCATION '{path}'" for values, path in found.items() if values not in before]
     if added:
@@ -106,7 +112,7 @@ class KeyedTable:
 
     def fold(self, spark: SparkSession) -> None:
         """Fold the parts of each day into one; days that are one part already stay untouched."""
-        parts = _partitions(spark, self.name)
+        parts = partitions_of(spark, self.name)
         count: dict[tuple, int] = {}
         for values in parts:
             count[values[:-1]] = count.get(values[:-1], 0) + 1

@@ -61,3 +61,29 @@ def test_replacing_days_leaves_the_others_alone(spark):
     assert sorted(row.n for row in spark.table(name).collect()) == [1, 4, 20, 21]
     replace_partitions(again.where(F.lit(False)), name, ["day"], lambda day: True)
     assert spark.table(name).count() == 0
+
+
+def test_alert_stream_reads_only_open_days(spark, tmp_path):
+    """Made-up log of ten days, one batch a day: alerts equal the batch job's, and old days leave the event table."""
+    from shopstream.operators.alerts import coupon_alerts
+    from shopstream.streaming import alerts as stream
+    from shopstream.streaming import common
+
+    day = 86_400_000
+    body = '{"logType":"event","mid":"m%d","uid":"%d","eventId":"%s"}'
+    rows = [(1000 * d + k, d * day + 50_000_000 + k * 7_000, body % (k % 2, k % 5, "clickItem" if k % 90 == 89 else "coupon"))
+            for d in range(10) for k in range(200)]
+    rows.append((99_999, 400 * day, body % (9, 9, "flush")))
+    for d in range(11):
+        lot = [row for row in rows if row[0] // 1000 == d] or rows[-1:]
+        frame = spark.createDataFrame(lot, "log_offset bigint, received_ms bigint, body string").coalesce(1)
+        frame.write.parquet(f"{tmp_path}/landing/{d:02}")
+    database = new_database(spark, "alerts")
+    assert stream.read_alerts(spark, database).count() == 0
+    stream.start_coupon_alerts(common.log_stream(spark, f"{tmp_path}/landing", 1), database, f"{tmp_path}/cp",
+                               trigger_seconds=None).awaitTermination()
+    log = spark.createDataFrame(rows, "log_offset bigint, received_ms bigint, body string")
+    expected, got = coupon_alerts(log), stream.read_alerts(spark, database)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(got.columns).collect())) != []
+    assert spark.sql(f"SHOW PARTITIONS {database}.alert_events").count() <= 2
+    assert spark.sql(f"SHOW PARTITIONS {database}.alert_marks").count() <= 2
