@@ -165,6 +165,10 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language is clear, with all their columns."""
+    """The documents whose language is clear, with all their columns.
+
+    Null texts and texts without letters go; repeated rows share their fate. With no document that names a language,
+    nothing can be learned, and all go.
+    """
     clear = identify(documents, train(documents)).where(~F.col("ambiguous")).select("doc_id")
     return documents.join(clear, "doc_id", "left_semi").select(documents.columns)

@@ -111,9 +111,12 @@ def remove_repeats(documents: DataFrame, with_text: bool = True) -> DataFrame:
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
-    """`documents` with repeated passages cut from `text`; a document that loses all its words goes."""
+    """`documents` with repeated passages cut from `text`; a document that loses all its words goes.
+
+    Null and empty texts stay. Rows that share a doc_id and text count as one document and stay as many as they were.
+    """
     left = remove_repeats(documents).where("n_removed = 0 or n_removed < n_words")
-    left = left.select(F.col("doc_id").alias("of"), "kept_text")
+    left = left.select(F.col("doc_id").alias("of"), "kept_text").dropDuplicates(["of"])
     joined = documents.join(left, documents["doc_id"] == left["of"])
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return joined.select(*[changed[c].alias(c) if c in changed else documents[c] for c in documents.columns])

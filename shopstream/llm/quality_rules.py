@@ -176,6 +176,6 @@ def judge(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns. Null and empty texts go; repeated rows share their fate."""
     good = judge(documents).where("kept").select("doc_id")
     return documents.join(good, "doc_id", "left_semi").select(documents.columns)
