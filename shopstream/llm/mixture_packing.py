@@ -1,12 +1,13 @@
 """Packing documents into training sequences whose sources keep to target proportions.
 
 Each source is a queue of documents. Deficit round-robin serves the queues window by window: in every round a
-source may send its share of the window's tokens, and the fraction of a token that it could not
-send stays with it as a deficit for the next round. A queue that runs dry leaves its place to the others. The
-deficits follow from the round's number alone, since after r rounds a source has sent floor(r * quantum)
-tokens. So every document's place in the stream of tokens follows from the number of tokens queued
-before it, and partitions pack their own documents without waiting for each other. The stream is cut
-into sequences without gaps; only the last sequence needs padding.
+source earns its share of the window's tokens and sends as many whole portions of PORTION tokens as it can pay for;
+what is left stays with it for the next round. So a small source saves up until a portion is worth sending, and
+its documents are not scattered. A queue that runs dry leaves its place to the others. The deficits follow from the
+round's number alone, since after r rounds a source has earned r times its share. So every document's place
+in the stream of tokens follows from the number of tokens queued before it, and partitions pack their own
+documents without waiting for each other. The stream is cut into sequences without gaps; only the last sequence
+needs padding.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from shopstream.llm.subwords import text_encoder
 SEQUENCE = 2048
 #: Sequences in a window, within which the target proportions hold.
 WINDOW_SEQUENCES = 64
+#: A source sends so many tokens at a time, or none.
+PORTION = SEQUENCE
 END_OF_TEXT = 1
 QUEUED = "part int, queue string, queued_before long, doc_id long, doc_tokens long, ids binary"
 PIECE = (
@@ -68,30 +71,38 @@ def _tokenize(documents: DataFrame, vocabulary: str) -> DataFrame:
 
 
 class Rounds:
-    """Places in the packed stream under deficit round-robin, for queues of known sizes."""
+    """Places in the packed stream under deficit round-robin, for queues of known sizes.
+
+    Queues of weight 0 follow after all others, one by one.
+    """
 
     def __init__(self, sizes: np.ndarray, weights: np.ndarray, window: int) -> None:
         self.sizes = sizes.astype(np.int64)
-        self.quanta = weights / weights.sum() * window
+        # Portions that each queue earns in a round.
+        self.earned = weights / max(weights.sum(), 1e-300) * window / PORTION
+        last = np.where(weights > 0, 0, self.sizes)
+        self.after = self.sizes[weights > 0].sum() + np.cumsum(last) - last
 
     def sent(self, rounds: np.ndarray, queue: int | None = None) -> np.ndarray:
         """Tokens that one queue, or each, has sent after so many whole rounds."""
         if queue is not None:
-            return np.minimum(self.sizes[queue], np.floor(rounds * self.quanta[queue]).astype(np.int64))
-        return np.minimum(self.sizes, np.floor(rounds[:, None] * self.quanta).astype(np.int64))
+            return np.minimum(self.sizes[queue], np.floor(rounds * self.earned[queue]).astype(np.int64) * PORTION)
+        return np.minimum(self.sizes, np.floor(rounds[:, None] * self.earned).astype(np.int64) * PORTION)
 
     def pieces(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cut tokens start..end of a queue at round borders: the starts, and their places in the stream."""
-        quantum = self.quanta[queue]
-        rounds = np.arange(max(0, int(start / quantum) - 1), int(end / quantum) + 2)
-        borders = self.sent(rounds, queue)
-        rounds = rounds[(np.append(borders[1:], end) > start) & (borders < end)]
-        borders = self.sent(rounds, queue)
-        now, later = self.sent(rounds), self.sent(rounds + 1, None)
+        """Cut tokens start..end of a queue where one round's portions end: the starts, and their places in the stream."""
+        if not self.earned[queue]:
+            return np.array([start]), np.array([self.after[queue] + start])
+        portions = np.arange(start // PORTION, (end - 1) // PORTION + 1)
+        # The round in which a portion is paid for; the division may be one off.
+        rounds = np.ceil((portions + 1) / self.earned[queue]).astype(np.int64)
+        rounds += np.floor(rounds * self.earned[queue]) < portions + 1
+        rounds -= np.floor((rounds - 1) * self.earned[queue]) >= portions + 1
+        rounds, firsts = np.unique(rounds - 1, return_index=True)
+        starts = np.maximum(portions[firsts] * PORTION, start)
+        now, later = self.sent(rounds), self.sent(rounds + 1)
         ahead = now.sum(axis=1) + (later - now)[:, :queue].sum(axis=1)
-        starts = np.maximum(borders, start)
-        used = np.append(starts[1:], end) > starts
-        return starts[used], (ahead + starts - borders)[used]
+        return starts, ahead + starts - now[:, queue]
 
 
 def pack(
@@ -100,7 +111,7 @@ def pack(
     """One PIECE per stretch of a document that lies whole in one sequence; each id is in exactly one piece.
 
     `targets` weighs the sources; a source without a weight, or every source if there are no targets, weighs as
-    much as it has tokens, so that all queues end together. A null source is a queue of its own. A null or
+    much as it has tokens, so that all queues end together. Sources of weight 0 are packed after all others. A null source is a queue of its own. A null or
     empty text is packed as its end mark alone. Every sequence holds SEQUENCE tokens but the last.
     `ids` is null unless `with_ids`. Other columns are ignored.
     """
@@ -109,7 +120,7 @@ def pack(
     totals = {row["queue"]: row["tokens"] for row in held.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
     names = sorted(totals, key=lambda name: (name is not None, name or ""))
     sizes = np.array([totals[name] for name in names], dtype=np.int64)
-    weights = np.array([(targets or {}).get(name, totals[name]) for name in names], dtype=np.float64)
+    weights = np.array([max(0, (targets or {}).get(name, totals[name])) for name in names], dtype=np.float64)
     earlier = F.sum("tokens").over(_earlier_parts())
     bases = held.select("part", F.col("queue").alias("of"), F.coalesce(earlier, F.lit(0)).alias("base"))
     placed = queued.join(bases, (queued["part"] == bases["part"]) & queued["queue"].eqNullSafe(bases["of"])).select(

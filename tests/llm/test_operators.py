@@ -378,3 +378,28 @@ def test_likelihoods(spark, empty):
     assert all(got[1000 + k].score > got[2000 + k].score + 20 and got[1000 + k].score > got[1000 + k].base_score for k in range(20))
     assert context_mixing.score(empty, F.lit(True)).count() == 0
     assert context_mixing.score(frame, F.lit(False)).where("score <= 0").count() == len(rows)
+
+
+@pytest.mark.parametrize("weights", [[1, 1, 1], [5, 0, 1e-6], [0, 0, 0], [1e-9, 3, 2]])
+def test_portions_of_a_mixture(weights):
+    """Every token has a place of its own, small sources keep their documents nearly whole, and shares hold."""
+    sizes = np.array([300_000, 40_000, 5_000])
+    rounds = mixture_packing.Rounds(sizes, np.array(weights, dtype=np.float64), 1 << 17)
+    taken = np.full(sizes.sum(), -1)
+    for queue, size in enumerate(sizes):
+        for start in range(0, size, 1000):
+            end = min(start + 1000, size)
+            starts, places = rounds.pieces(queue, start, end)
+            assert len(starts) <= 2
+            for begin, stop, place in zip(starts, [*starts[1:], end], places, strict=True):
+                assert (taken[place : place + stop - begin] == -1).all()
+                taken[place : place + stop - begin] = queue
+    assert (np.bincount(taken, minlength=3) == sizes).all()
+    if weights == [1, 1, 1]:
+        assert abs(np.mean(taken[:100_000] == 1) - 0.333) < 0.1
+
+
+def test_a_source_of_one_token_in_a_million():
+    sizes = np.array([10**12, 10**6])
+    rounds = mixture_packing.Rounds(sizes, sizes.astype(np.float64), 1 << 17)
+    assert sum(len(rounds.pieces(1, start, start + 1000)[0]) for start in range(0, 10**6, 1000)) < 1500
