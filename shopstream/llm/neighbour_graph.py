@@ -2,7 +2,8 @@
 
 A neighbour of a neighbour is likely a neighbour. Every vector starts with the best of some blocks of vectors that lie
 on the same side of random planes; in each round it introduces its neighbours to each other, and all keep their
-best. A search then walks the graph greedily from the query's own place. Each step is a join, so no task
+best. A search then walks the graph greedily from the query's own place, expanding what is new among its best nodes.
+Rounds and steps go on until hardly anything changes, so their number follows the table. Each is a join, so no task
 holds more than some lists of neighbours with their vectors. Equal vectors are one node.
 """
 
@@ -18,16 +19,16 @@ from pyspark.sql import functions as F
 from shopstream.llm.storage import settle
 
 DEGREE = 32
-ROUNDS = 3
+#: Rounds and steps end when at most this share of edges, or of the nodes that searches keep, is new.
+SETTLED = 0.15
 #: In each round a node hears of so many best neighbours from each list that it stands in.
 INTRODUCED = 8
 #: First neighbours come from so many orders of the vectors, each cut into blocks.
 ORDERS = 4
 BLOCK = 256
 PLANES = 10
-#: The search keeps the best BEAM nodes of each query and expands them in each of STEPS steps.
-BEAM = 120
-STEPS = 3
+#: The search keeps the best nodes of each query: so many for each doubling of the table.
+BEAM = 12
 EDGE = "id long, near long, score double"
 
 
@@ -109,10 +110,17 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     for order in range(1, ORDERS):
         found = found.unionByName(_first_edges(nodes, len(first["vector"]), order))
     edges = settle(_best(found.distinct(), "id", DEGREE))
-    for _ in range(ROUNDS):
-        found = edges.unionByName(_introduce(edges, nodes)).groupBy("id", "near").agg(F.max("score").alias("score"))
-        edges = settle(_best(found, "id", DEGREE))
-    return edges
+    while True:
+        known = edges.select("*", F.lit(0).alias("new")).unionByName(_introduce(edges, nodes).withColumn("new", F.lit(1)))
+        found = known.groupBy("id", "near").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+        found = settle(_best(found, "id", DEGREE))
+        edges = found.drop("new")
+        if _new_share(found) <= SETTLED:
+            return edges
+
+
+def _new_share(found: DataFrame) -> float:
+    return found.agg(F.avg("new")).first()[0] or 0
 
 
 def _scored(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -148,13 +156,17 @@ def nearest(embeddings: DataFrame, queried: Column, count: int = 20) -> DataFram
     graph = build_graph(nodes)
     starts = members.where("asks").select("id").distinct()
     itself = starts.select("id", F.col("id").alias("near"))
-    beam = settle(_scored(itself, nodes).unionByName(graph.join(starts, "id", "semi")))
+    beam = settle(_scored(itself, nodes).unionByName(graph.join(starts, "id", "semi")).withColumn("new", F.lit(1)))
     links = settle(_both_ways(graph)).select(F.col("id").alias("near"), F.col("near").alias("next"))
-    for _ in range(STEPS):
-        seen = beam.select("id", "near")
-        ahead = beam.join(links, "near").select("id", F.col("next").alias("near")).distinct()
-        fresh = _scored(ahead.join(seen, ["id", "near"], "anti"), nodes)
-        beam = settle(_best(beam.unionByName(fresh), "id", BEAM))
+    width = max(4 * count, BEAM * nodes.count().bit_length())
+    while True:
+        ahead = beam.where("new = 1").join(links, "near").select("id", F.col("next").alias("near")).distinct()
+        fresh = _scored(ahead.join(beam.select("id", "near"), ["id", "near"], "anti"), nodes)
+        # What was expanded before is old, also where it left the best nodes and comes back no better.
+        both = beam.withColumn("new", F.lit(0)).unionByName(fresh.withColumn("new", F.lit(1)))
+        beam = settle(_best(both, "id", width))
+        if _new_share(beam) <= SETTLED:
+            break
     # Of equal vectors only the first can be among the nearest; one more, as the query itself doesn't count.
     place = F.row_number().over(Window.partitionBy("id").orderBy("vec_id"))
     first = members.withColumn("place", place).where(F.col("place") <= count + 1).select(F.col("id").alias("near"), "vec_id")
