@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -94,8 +95,9 @@ FOUND = "doc_id long, families array<string>, paragraphs array<int>, scores arra
 _WORD = re.compile(r"[^\W_]+|[.!?](?=\s|$)")
 _NAMED = re.compile(r"\b(?:" + "|".join(f"({name})" for name in NAMES.values()) + r")\b")
 _STATED = re.compile(rf"\b(?:{_L} under|under the terms of|{_L} identifier|public {_L})\b")
-#: Every name and phrase above holds one of these.
+#: Every name and phrase above holds one of these, or the word "isc".
 _HINTS = ("licen", "lizen", "gpl", "mpl", "apache", "bsd", "cc", "creative", "redistribution", "permission", "terms", "mit")
+_ISC = re.compile(r"\bisc\b")
 
 
 @dataclass(frozen=True)
@@ -127,11 +129,15 @@ def _likely(sums: np.ndarray) -> np.ndarray:
 def train(documents: DataFrame, steps: int = 300) -> Model:
     """Fit the classifier; one line of each of at most SAMPLE documents serves as an example of no statement.
 
-    Lines that may state a licence are left out.
+    Lines that may state a licence are left out, null texts have none, and repeated rows are drawn together. Without
+    documents the classifier knows only the wordings above.
     """
-    line = F.element_at(F.split("text", "\n"), 1).alias("line")
-    drawn = documents.where(F.col("text").isNotNull()).select(line, F.xxhash64("doc_id").alias("draw"))
-    lines = [_WORD.findall(row["line"].lower()) for row in drawn.orderBy("draw", "line").limit(SAMPLE).collect()]
+    # The first words of a line are enough, and each document is drawn by itself, so no task sends more than its share.
+    begin = F.array_join(F.slice(F.split(F.substring_index("text", "\n", 1), " ", 2 * AROUND + 1), 1, 2 * AROUND), " ")
+    share = int(min(1, 0.9 * SAMPLE / max(documents.count(), 1)) * 1_000_000_007)
+    drawn = documents.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) < share))
+    rows = drawn.select(F.substring(begin, 1, 20 * AROUND).alias("line"), F.xxhash64("doc_id").alias("draw")).collect()
+    lines = [_WORD.findall(row["line"].lower()) for row in sorted(rows)[:SAMPLE]]
     plain = [x for x in lines if not _NAMED.search(" ".join(x)) and not _STATED.search(" ".join(x))]
     filler, rng = [word for words in plain for word in words] or ["text"], np.random.default_rng(5)
     examples = [(0, words[: 2 * AROUND]) for words in plain]
@@ -158,7 +164,7 @@ def train(documents: DataFrame, steps: int = 300) -> Model:
 def statements(text: str, model: Model) -> list[tuple[str, int, float]]:
     """Family, line (from 0) and score of each licence that a text states, each family once a paragraph."""
     text = text.lower()
-    if not any(hint in text for hint in _HINTS):
+    if not any(hint in text for hint in _HINTS) and not _ISC.search(text):
         return []
     found, words, lines = [], [], []
     for number, line in enumerate([*text.split("\n"), ""]):
@@ -167,18 +173,21 @@ def statements(text: str, model: Model) -> list[tuple[str, int, float]]:
             lines += [number] * len(more)
         elif words:
             joined = " ".join(words)
+            starts = [0, *accumulate(len(word) + 1 for word in words)]
             named = [(list(NAMES)[x.lastindex - 1], x) for x in _NAMED.finditer(joined)]
-            seen = set()
+            seen, of_lines = set(), {}
             for family, x in named or [(UNKNOWN, x) for x in _STATED.finditer(joined)]:
-                first, last = joined.count(" ", 0, x.start()), joined.count(" ", 0, x.end())
-                if family not in seen:
+                if family in seen:
+                    continue
+                first, last = bisect_right(starts, x.start()) - 1, bisect_right(starts, x.end()) - 1
+                own = lines[first], lines[last]
+                if own not in of_lines:
                     # Other text may follow without a blank line, so the lines of the name are judged alone, too.
-                    own = slice(bisect_left(lines, lines[first]), bisect_right(lines, lines[last]))
-                    near = slice(max(0, first - AROUND), last + 1 + AROUND)
-                    score = max(model.score(words[near]), model.score(words[own]))
-                    if score >= model.sure:
-                        seen.add(family)
-                        found.append((family, lines[first], score))
+                    of_lines[own] = model.score(words[bisect_left(lines, own[0]) : bisect_right(lines, own[1])])
+                score = max(model.score(words[max(0, first - AROUND) : last + 1 + AROUND]), of_lines[own])
+                if score >= model.sure:
+                    seen.add(family)
+                    found.append((family, lines[first], score))
             words, lines = [], []
     return found
 

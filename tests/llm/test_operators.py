@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -403,3 +404,14 @@ def test_a_source_of_one_token_in_a_million():
     sizes = np.array([10**12, 10**6])
     rounds = mixture_packing.Rounds(sizes, sizes.astype(np.float64), 1 << 17)
     assert sum(len(rounds.pieces(1, start, start + 1000)[0]) for start in range(0, 10**6, 1000)) < 1500
+
+
+def test_licenses_in_a_very_long_line(documents, empty):
+    """One line of a megabyte that keeps mentioning a licence takes seconds, and a short name needs no other hint."""
+    model = license_scan.train(documents)
+    line = "Historians report that the MIT License came up in the eighties and was sold. " * 14_000
+    begin = time.monotonic()
+    license_scan.statements(line, model)
+    assert time.monotonic() - begin < 30
+    assert [x[0] for x in license_scan.statements("Released under ISC.", model)] == ["ISC"]
+    assert license_scan.scan(empty, license_scan.train(empty)).count() == 0
