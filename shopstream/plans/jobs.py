@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstream import DEFAULT_ZONE
 from shopstream.operators import (
-    activity, alerts, baskets, cdc, dau, intake, logs, reports, rings, sales, sessions,
+    activity, alerts, baskets, cdc, dau, intake, logs, recommend, reports, rings, sales, sessions,
 )
 from shopstream.sources import read_app_log, read_db_changes, read_user_dimension
 
@@ -20,6 +20,7 @@ DEFAULT_FIRST_DAY = "2024-03-04"
 DEFAULT_LAST_DAY = "2024-03-17"
 DEFAULT_CUT_MS = 1_710_115_200_000  # 2024-03-11 00:00:00 UTC
 DEFAULT_KEYWORD = "earbuds"
+DEFAULT_LEARN_UNTIL_MS = 1_710_633_600_000  # 2024-03-17 00:00:00 UTC
 
 
 # ---- log intake and decoding -------------------------------------------------
@@ -302,3 +303,9 @@ def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = read_db_changes(spark, base_dir)
     payments = cdc.present_state(cdc.latest_state(cdc.state_changes(changes, "payment_info", baskets.PAYMENT_FIELDS)))
     return baskets.payment_reconciliation(cdc.order_state(changes), payments)
+
+
+def item_recommendations(spark: SparkSession, base_dir: str, k: int = 10,
+                         until_ms: int = DEFAULT_LEARN_UNTIL_MS) -> DataFrame:
+    """Items that each account has not used yet, learned from the uses before ``until_ms``."""
+    return recommend.recommend(recommend.item_uses(read_app_log(spark, base_dir), until_ms), k)
