@@ -41,16 +41,10 @@ def dau_table(name: str, fold_every: int = 50) -> KeyedTable:
 
 
 def start_dau(posts: DataFrame, table: KeyedTable, checkpoint: str, zone: str = DEFAULT_ZONE,
-              watermark: str = LOG_WATERMARK, trigger_seconds: float | None = 3.0, on_batch=None):
+              watermark: str = LOG_WATERMARK, trigger_seconds: float | None = 3.0):
     """Upsert first startups into the DAU table every trigger."""
     rows = first_startups_stream(posts, zone, watermark)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        table.merge(df, batch_id)
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    return start(rows, batch, checkpoint, trigger_seconds, "dau", "update")
+    return start(rows, table.merge, checkpoint, trigger_seconds, "dau", "update")
 
 
 def compact_dau_table(spark: SparkSession, table: KeyedTable) -> DataFrame:

@@ -1,67 +1,136 @@
-"""Per-day dashboard totals kept up to date from the DAU and order streams.
+"""Per-day dashboard totals kept up to date from the log and the change feed.
 
-After each micro-batch of either stream the totals of every day are
-recomputed from the two tables as they now stand (the DAU table holds one row
-per device and day, far smaller than the logs) and written as a new refresh;
-readers take the latest refresh.
+State remembers what each device and each order adds to the totals, so a micro-batch yields only differences: a
+device active on one more day, the day on which it was new moving back, an order replaced by a later insert. A
+batch thus costs what it changes, however long the history is. State lasts as long as the devices and
+orders; for large shops keep it on disk with Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 
-from pyspark.errors import AnalysisException
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import DEFAULT_ZONE
-from shopstream.operators.reports import daily_totals
-from shopstream.streaming.common import FEED_WATERMARK, LOG_WATERMARK
+from shopstream.functions import json_text as J
+from shopstream.functions.orders import amount
+from shopstream.operators.logs import startups
+from shopstream.operators.reports import MONEY
 from shopstream.sinks.catalog import KeyedTable
-from shopstream.streaming.dau import dau_table, start_dau
-from shopstream.streaming.orders import read_orders, start_order_ingest
-
-
-def refresh_totals(spark: SparkSession, table: KeyedTable, orders_out: str, totals: str,
-                   tag: str) -> None:
-    """Recompute all per-day totals and write them as refresh ``tag``."""
-    # Stamped before the tables are listed: the refresh with the latest stamp has seen every
-    # batch that was written before any other refresh began.
-    stamp = time.time_ns()
-    try:
-        dau = table.read(spark)
-        orders = read_orders(spark, orders_out)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        # One of the two streams has not written its first batch yet.
+from shopstream.streaming.common import LOG_WATERMARK, event_time, start
+from shopstream.streaming.orders import order_insert_rows
+
+DEVICE_FIGURES = ("dau", "new_devices")
+ORDER_FIGURES = ("orders", "cents")
+
+
+def _figures_schema(figures: tuple[str, ...]) -> str:
+    return "day string, " + ", ".join(f"{f} bigint" for f in figures)
+
+
+def device_differences(posts: DataFrame, zone: str = DEFAULT_ZONE, watermark: str = LOG_WATERMARK) -> DataFrame:
+    """What each device's startups change in the days' active and new devices."""
+
+    def differences(key, batches, state):
+        first, days = state.get if state.exists else (None, [])
+        found = sorted({day for rows in batches for day in rows["logDate"]} - set(days))
+        if not found:
+            return
+        changes = [(day, 1, 0) for day in found]
+        if first is None or found[0] < first:
+            changes += [(found[0], 0, 1)] + ([(first, 0, -1)] if first else [])
+            first = found[0]
+        # No startup of a day comes once the watermark is past the day in every zone.
+        passed = dt.datetime.fromtimestamp(max(state.getCurrentWatermarkMs(), 0) / 1000, dt.UTC) - dt.timedelta(days=2)
+        state.update((first, [day for day in sorted({*days, *found}) if day >= passed.strftime("%Y-%m-%d")]))
+        yield pd.DataFrame(changes, columns=["day", *DEVICE_FIGURES])
+
+    # Only a device's first startup of a day goes on, so a busy device is no large group.
+    daily = (startups(posts, zone).select("mid", "logDate", event_time(F.col("ts")).alias("event_time"))
+             .withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["mid", "logDate"]))
+    return daily.groupBy("mid").applyInPandasWithState(
+        differences, _figures_schema(DEVICE_FIGURES), "first string, days array<string>", "append", "NoTimeout")
+
+
+def order_differences(changes: DataFrame) -> DataFrame:
+    """What inserted orders change in the days' accepted orders and revenue.
+
+    The latest insert of an id counts, however late it arrives; while that one is rejected, the order adds nothing.
+    """
+
+    def differences(key, batches, state):
+        change_id, pos, day, cents = state.get if state.exists else (-1, -1, None, None)
+        old = (day, cents)
+        for rows in batches:
+            for row in rows[["change_id", "pos", "day", "cents"]].itertuples(index=False):
+                if (row.change_id, row.pos) > (change_id, pos):
+                    change_id, pos = int(row.change_id), int(row.pos)
+                    day, cents = (row.day, int(row.cents)) if isinstance(row.day, str) else (None, None)
+        state.update((change_id, pos, day, cents))
+        if (day, cents) != old:
+            signed = [(-1, *old), (1, day, cents)]
+            yield pd.DataFrame([(on, sign, sign * value) for sign, on, value in signed if on],
+                               columns=["day", *ORDER_FIGURES])
+
+    rows = order_insert_rows(changes).where(J.present(F.col("id")))
+    accepted = F.col("reason").isNull()
+    # Cents of a rejected order are never read; 0 keeps the column whole numbers in pandas.
+    cents = F.when(accepted, (amount(F.col("total_amount")) * 100).cast("bigint")).otherwise(0)
+    return rows.select("id", "change_id", "pos", F.when(accepted, F.substring("create_time", 1, 10)).alias("day"),
+                       cents.alias("cents")).groupBy("id").applyInPandasWithState(
+        differences, _figures_schema(ORDER_FIGURES), "change_id bigint, pos int, day string, cents bigint",
+        "append", "NoTimeout")
+
+
+def figures_table(name: str, figures: tuple[str, ...], fold_every: int = 50) -> KeyedTable:
+    """Figures per day, each day as the latest batch that changed it left it."""
+    def latest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("day").agg(F.max_by(F.struct(*figures, "version"), "version").alias("b"))
+        return best.select("day", "b.*")
+
+    return KeyedTable(name, f"{_figures_schema(figures)}, version bigint", latest, fold_every=fold_every)
+
+
+def add_differences(table: KeyedTable, figures: tuple[str, ...], rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's differences to the days that they touch; a replayed batch changes nothing."""
+    # The write also completes the batch's state where nothing is left to add.
+    known = table.read(rows.sparkSession)
+    if not known.where(F.col("version") >= batch_id).isEmpty():
+        rows.write.format("noop").mode("overwrite").save()
         return
-    (daily_totals(dau, orders).withColumn("refreshed_ns", F.lit(stamp))
-     .write.mode("overwrite").parquet(f"{totals}/refresh={tag}"))
+    sums = rows.groupBy("day").agg(*[F.sum(f).alias(f"more_{f}") for f in figures])
+    added = sums.join(known, "day", "left").select(
+        "day", *[(F.coalesce(f, F.lit(0)) + F.col(f"more_{f}")).alias(f) for f in figures],
+        F.lit(batch_id).cast("bigint").alias("version"))
+    table.merge(added, batch_id)
+
+
+def totals_tables(database: str) -> tuple[KeyedTable, KeyedTable]:
+    """The stored figures of devices and of orders."""
+    return (figures_table(f"{database}.device_totals", DEVICE_FIGURES),
+            figures_table(f"{database}.order_totals", ORDER_FIGURES))
 
 
-def start_daily_totals(posts: DataFrame, changes: DataFrame, dau_name: str, out: str, checkpoint: str,
+def start_daily_totals(posts: DataFrame, changes: DataFrame, database: str, checkpoint: str,
                        zone: str = DEFAULT_ZONE, log_watermark: str = LOG_WATERMARK,
-                       feed_watermark: str = FEED_WATERMARK,
                        trigger_seconds: float | None = 3.0):
-    """Start the DAU and order streams feeding the totals; returns both queries.
+    """Keep the totals in two tables of the catalog's ``database``; returns both queries."""
+    devices, orders = totals_tables(database)
+    return (start(device_differences(posts, zone, log_watermark),
+                  lambda rows, batch_id: add_differences(devices, DEVICE_FIGURES, rows, batch_id),
+                  f"{checkpoint}/devices", trigger_seconds, "device_totals"),
+            start(order_differences(changes),
+                  lambda rows, batch_id: add_differences(orders, ORDER_FIGURES, rows, batch_id),
+                  f"{checkpoint}/orders", trigger_seconds, "order_totals"))
 
-    ``dau_name`` names the DAU table in the catalog.
-    """
-    spark = posts.sparkSession
-    table, orders_out, totals = dau_table(dau_name), f"{out}/orders", f"{out}/totals"
-    q1 = start_dau(posts, table, f"{checkpoint}/dau", zone, log_watermark, trigger_seconds,
-                   on_batch=lambda b: refresh_totals(spark, table, orders_out, totals, f"dau-{b}"))
-    q2 = start_order_ingest(changes, orders_out, f"{checkpoint}/orders", feed_watermark,
-                            trigger_seconds,
-                            on_batch=lambda b: refresh_totals(spark, table, orders_out, totals,
-                                                              f"orders-{b}"))
-    return q1, q2
-
-
-def read_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest refresh of the per-day totals."""
-    rows = spark.read.parquet(f"{out}/totals")
-    latest = rows.agg(F.max("refreshed_ns")).first()[0]
-    return (rows.where(F.col("refreshed_ns") == latest)
-            .select("day", "dau", "new_devices", "order_amount"))
+
+def read_totals(spark: SparkSession, database: str) -> DataFrame:
+    """The totals of every day that has active devices or accepted orders."""
+    devices, orders = (table.read(spark).drop("version") for table in totals_tables(database))
+    both = devices.join(orders.where("orders > 0"), "day", "full_outer")
+    return both.select("day", F.coalesce("dau", F.lit(0)).alias("dau"),
+                       F.coalesce("new_devices", F.lit(0)).alias("new_devices"),
+                       (F.coalesce("cents", F.lit(0)).cast("decimal(20,0)") / 100).cast(MONEY).alias("order_amount"))
