@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopstream import DEFAULT_ZONE
 from shopstream.functions import json_text as J
 from shopstream.operators.dau import first_ever_startups
-from shopstream.operators.logs import device_logs, event_log_table
+from shopstream.operators.logs import device_logs, event_log_table, one_each
 
 ATTRIBUTES = ("os", "area", "channel", "version")
 
@@ -42,15 +42,20 @@ def approx_dau(app_log: DataFrame, zone: str = DEFAULT_ZONE, rsd: float = 0.01)
 
 
 def device_accounts_daily(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per device and day: accounts seen, logs sent, coupons taken and coupon accounts."""
-    logs = device_logs(app_log, ("mid", "uid", "eventId"), zone).dropDuplicates(["log_offset"])
-    counted = F.when(J.present(F.col("uid")), F.col("uid"))
-    coupon = F.col("eventId") == F.lit("coupon")
-    return (logs.groupBy("logDate", "mid")
-            .agg(F.count_distinct(counted).alias("accounts"),
-                 F.count(F.lit(1)).alias("logs"),
-                 F.count_if(F.coalesce(coupon, F.lit(False))).alias("coupon_events"),
-                 F.count_distinct(F.when(coupon, counted)).alias("coupon_accounts")))
+    """Per device and day: accounts seen, logs sent, coupons taken and coupon accounts.
+
+    Logs are first counted for each account, so that no account has to be told from others log by log.
+    """
+    logs = one_each(device_logs(app_log, ("mid", "uid", "eventId"), zone).select(
+        "log_offset", "logDate", "mid", F.when(J.present(F.col("uid")), F.col("uid")).alias("account"),
+        F.coalesce(F.col("eventId") == F.lit("coupon"), F.lit(False)).alias("coupon")))
+    accounts = logs.groupBy("logDate", "mid", "account").agg(
+        F.count(F.lit(1)).alias("logs"), F.count_if("coupon").alias("coupons"))
+    return (accounts.groupBy("logDate", "mid")
+            .agg(F.count("account").alias("accounts"),
+                 F.sum("logs").alias("logs"),
+                 F.sum("coupons").alias("coupon_events"),
+                 F.count_if(F.col("account").isNotNull() & (F.col("coupons") > 0)).alias("coupon_accounts")))
 
 
 def event_counts_hourly(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -52,16 +52,23 @@ def decode_posts(app_log: DataFrame, fields, zone: str = DEFAULT_ZONE,
             .select(*cols))
 
 
+def one_each(posts: DataFrame) -> DataFrame:
+    """One row for each ``log_offset``.
+
+    Few rows are copies, so they are dealt by offset at once: looking for copies in each input file first would
+    sort nearly all rows twice, and the first time in tasks as large as the files.
+    """
+    return posts.repartition("log_offset").dropDuplicates(["log_offset"])
+
+
 def startup_log_table(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every startup post, one row per log_offset, typed, with day and hour."""
-    return (decode_posts(app_log, STARTUP_FIELDS, zone, ("startup",))
-            .dropDuplicates(["log_offset"]))
+    return one_each(decode_posts(app_log, STARTUP_FIELDS, zone, ("startup",)))
 
 
 def event_log_table(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every event post, one row per log_offset, typed, with day and hour."""
-    return (decode_posts(app_log, EVENT_FIELDS, zone, ("event",))
-            .dropDuplicates(["log_offset"]))
+    return one_each(decode_posts(app_log, EVENT_FIELDS, zone, ("event",)))
 
 
 def device_logs(app_log: DataFrame, fields=("mid", "uid", "eventId"),
@@ -79,6 +86,4 @@ def startups(app_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 def events(app_log: DataFrame, zone: str = DEFAULT_ZONE, fields=EVENT_FIELDS) -> DataFrame:
     """Event posts with a non-empty device id, one row per log_offset."""
-    return (decode_posts(app_log, fields, zone, ("event",))
-            .where(J.present(F.col("mid")))
-            .dropDuplicates(["log_offset"]))
+    return one_each(decode_posts(app_log, fields, zone, ("event",)).where(J.present(F.col("mid"))))

@@ -2,8 +2,18 @@
 
 from pyspark.sql import functions as F
 
+from shopstream.operators import activity
 from shopstream.session import materialize
 
+POST = '{"logType":"%s","mid":"m%d","uid":"u%d","eventId":"%s","channel":"c"}'
+
+
+def posts(spark):
+    """Made-up posts of five devices, each of them sent twice."""
+    rows = [(k, 1_709_600_000_000 + 1000 * k, POST % (("startup", k % 5, k % 3, "") if k < 15 else ("event", k % 5, k % 3, "coupon")))
+            for k in range(60)]
+    return spark.createDataFrame(rows * 2, "log_offset long, received_ms long, body string")
+
 
 def plan(frame, capsys):
     capsys.readouterr()
@@ -16,3 +26,10 @@ def test_stored_tables_are_not_broadcast(spark, capsys):
     stored = materialize(keys, "test")
     found = plan(stored.join(keys, "key"), capsys)
     assert "SortMergeJoin" in found and "BroadcastHashJoin" not in found
+
+
+def test_device_accounts_do_not_multiply_logs(spark, capsys):
+    found = activity.device_accounts_daily(posts(spark))
+    assert "Expand" not in plan(found, capsys)
+    assert {(row.mid, row.accounts, row.logs, row.coupon_events, row.coupon_accounts) for row in found.collect()} == {
+        (f"m{k}", 3, 12, 9, 3) for k in range(5)}
