@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shopstream import DEFAULT_ZONE
 from shopstream.functions import json_text as J
 from shopstream.functions.clock import day_of, text_to_ms
-from shopstream.operators.logs import decode_posts, startup_log_table
+from shopstream.operators.logs import decode_posts, one_each, startup_log_table
+from shopstream.session import materialize
 
 IDLE_MS = 1_800_000
 BLOCK_MS = 6 * 3_600_000
@@ -35,8 +36,7 @@ def session_logs(app_log: DataFrame, idle_ms: int = IDLE_MS, block_ms: int = BLO
     A startup opens a session of its device and account. Events follow it until the next startup, or until one
     comes more than ``idle_ms`` after the log before it; from that one on they belong to no session.
     """
-    logs = (decode_posts(app_log, ("mid", "uid", "logType", "eventId", "channel")).where(J.present(F.col("mid")))
-            .dropDuplicates(["log_offset"])
+    logs = (one_each(decode_posts(app_log, ("mid", "uid", "logType", "eventId", "channel")).where(J.present(F.col("mid"))))
             .select("log_offset", "mid", F.coalesce("uid", F.lit("")).alias("uid"), "logType", "eventId", "channel", "ts",
                     F.floor(F.col("ts") / block_ms).alias("blk")))
     keys = ["mid", "uid"]
@@ -45,21 +45,26 @@ def session_logs(app_log: DataFrame, idle_ms: int = IDLE_MS, block_ms: int = BLO
     # A mark says which session goes on from here: a startup's, or none.
     mark = (F.when(F.col("logType") == "startup", F.struct(F.col("log_offset").alias("session")))
             .when(idle, F.struct(F.lit(None).cast("long").alias("session"))))
-    marked = logs.withColumn("mark", mark)
-    marked = marked.withColumn("within", F.last("mark", ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    within = F.last("mark", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = logs.withColumn("mark", mark).withColumns({"within": within, "closes": F.lead("ts").over(order).isNull()})
+    # Both the blocks and their rows are read from here, so that logs are decoded and sorted once.
+    marked = materialize(marked.select(
+        "log_offset", *keys, "blk", "ts", "logType", "eventId", "channel", "closes",
+        F.col("within").isNull().alias("heads"), F.col("within.session").alias("session")), "session-logs")
     blocks = marked.groupBy(*keys, "blk").agg(
-        F.min("ts").alias("begin"), F.max("ts").alias("end"), F.bool_or(F.col("within").isNull()).alias("headed"),
-        F.max_by("mark", F.when(F.col("mark").isNotNull(), F.struct("ts", "log_offset"))).alias("left"))
+        F.min("ts").alias("begin"), F.max("ts").alias("end"), F.bool_or("heads").alias("headed"),
+        F.bool_or(F.col("closes") & ~F.col("heads")).alias("marks"), F.max(F.when(F.col("closes"), F.col("session"))).alias("last"))
+    blocks = blocks.withColumn("left", F.when(F.col("marks"), F.struct(F.col("last").alias("session"))))
     by_key = Window.partitionBy(*keys).orderBy("blk")
     late = F.col("headed") & (F.col("begin") - F.lag("end").over(by_key) > idle_ms)
     nothing = F.struct(F.lit(None).cast("long").alias("session"))
     blocks = blocks.withColumn("late", F.coalesce(late, F.lit(False)))
     carried = _carried(blocks, keys, F.coalesce("left", F.when(F.col("late"), nothing)))
-    heads = carried.select(*keys, "blk", F.when(~F.col("late"), F.col("carried.session")).alias("head"))
-    found = marked.join(heads, [*keys, "blk"], "left")
-    session = F.when(F.col("within").isNull(), F.col("head")).otherwise(F.col("within.session"))
-    return (found.withColumn("session_id", session).where(F.col("session_id").isNotNull())
+    going_on = (carried.where(F.col("headed") & ~F.col("late") & F.col("carried.session").isNotNull())
+                .select(*keys, "blk", F.col("carried.session").alias("session")))
+    found = marked.where(F.col("session").isNotNull()).unionByName(
+        marked.where("heads").drop("session").join(going_on, [*keys, "blk"]))
+    return (found.withColumnRenamed("session", "session_id")
             .select("session_id", "log_offset", "mid", F.nullif("uid", F.lit("")).alias("uid"), "logType", "eventId",
                     "channel", "ts"))
 
@@ -87,6 +92,7 @@ def order_attribution(orders: DataFrame, app_log: DataFrame, block_ms: int = BLO
               .select(F.col("uid").alias("account"), F.col("ts").alias("at"),
                       F.struct(F.col("ts").alias("startup_ms"), F.col("log_offset").alias("startup_offset"),
                                *STARTUP_COLUMNS).alias("startup")))
+    starts = materialize(starts, "account-startups")
     bought = orders.select(F.col("user_id").alias("account"), text_to_ms(F.col("create_time")).alias("at"),
                            F.struct(F.col("id").alias("order_id"), "user_id", "create_time", "total_amount").alias("order"))
     rows = starts.unionByName(bought, allowMissingColumns=True).withColumn("blk", F.floor(F.col("at") / block_ms))
@@ -104,10 +110,13 @@ def order_attribution(orders: DataFrame, app_log: DataFrame, block_ms: int = BLO
 
 def conversion_funnel(app_log: DataFrame, orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per day and install channel, the sessions that click an item, then fill the cart, then order."""
-    logs = session_logs(app_log)
+    steps = (F.col("logType") == "startup") | F.col("eventId").isin("clickItem", "addCart")
+    logs = materialize(session_logs(app_log).where(steps).select(
+        "session_id", "ts", "log_offset", "eventId", F.when(F.col("logType") == "startup", F.col("channel")).alias("channel")),
+        "session-steps")
     at = F.struct("ts", "log_offset")
     sessions = logs.groupBy("session_id").agg(
-        F.min("ts").alias("start_ms"), F.max(F.when(F.col("logType") == "startup", F.col("channel"))).alias("channel"),
+        F.min("ts").alias("start_ms"), F.max("channel").alias("channel"),
         F.min(F.when(F.col("eventId") == "clickItem", at)).alias("click"))
     carts = logs.where(F.col("eventId") == "addCart").select("session_id", at.alias("cart"))
     filled = (carts.join(sessions.select("session_id", "click"), "session_id").where(F.col("cart") > F.col("click"))

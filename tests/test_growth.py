@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity
+from shopstream.operators import activity, sessions
 from shopstream.session import materialize
 
 POST = '{"logType":"%s","mid":"m%d","uid":"u%d","eventId":"%s","channel":"c"}'
@@ -28,6 +28,12 @@ def test_stored_tables_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in found and "BroadcastHashJoin" not in found
 
 
+def test_the_funnel_decodes_no_log_again(spark, capsys):
+    orders = spark.createDataFrame([], "id string, user_id string, create_time string, total_amount string")
+    # Sessions and startups are decoded and stored before the plan begins.
+    assert plan(sessions.conversion_funnel(posts(spark), orders), capsys).count("Generate inline") == 0
+
+
 def test_device_accounts_do_not_multiply_logs(spark, capsys):
     found = activity.device_accounts_daily(posts(spark))
     assert "Expand" not in plan(found, capsys)
