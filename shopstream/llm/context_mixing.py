@@ -6,7 +6,8 @@ that occur nowhere else are the new ones. Each symbol
 is a path of bits down a code tree. For every bit, six contexts (the symbols before it, the spelt part of its
 word, the word before) look up, in hashed tables, how often either value followed in the learned texts. A
 logistic mixer adds up what they say by weights that its gate chooses, and a table of corrections refines the
-sum. Weights and corrections are fitted on a sample and go on learning within every stretch of a text.
+sum. Weights and corrections are fitted on all learned texts, each told by tables that it isn't part of, and go on
+learning within every stretch of a text.
 
 The counts of words grow with the corpus and are never gathered in one place: documents are dealt into blocks, and
 each block gets the counts of its own words.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,10 @@ SLOT_BITS = 19
 CONTEXTS = 6
 #: A word is a symbol of its own from this share of all tokens on, so there are at most so many.
 FREQUENT_SHARE = 100_000
-#: The mixer is fitted on about so many documents, and on at most so many bytes of each.
-FIT_DOCUMENTS = 400
-FIT_BYTES = 4000
-FIT_ROUNDS = 6
+#: The tables of one block in so many teach the mixer on the other blocks, and theirs teach it on that one.
+FOLDS = 8
+#: Least number of steps in which a block's texts fit the mixer.
+FIT_STEPS = 6
 #: Bits after which a text's weights start again from the fitted ones.
 STRETCH = 2048
 #: Bits that are predicted before the weights follow.
@@ -49,11 +50,12 @@ SCORE = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
     "n_bytes long, bits_per_byte double"
 )
-_ASKED = "bucket int, block int, words binary, counts binary"
-_TOLD = "block int, bucket int, counts binary, tokens long, words long, seen long, frequent array<struct<word: long, n: long>>"
+_ASKED = "bucket int, block int, words binary, counts binary, letters binary"
+_TOLD = (
+    "block int, bucket int, counts binary, tokens long, words long, seen long, "
+    "frequent array<struct<word: long, n: long>>, letters array<long>"
+)
 _TABLE = "context int, part int, counts binary"
-#: Texts to score only, to learn the tables from, and to fit the mixer on.
-_TO_SCORE, _TO_LEARN, _TO_FIT = 0, 1, 2
 _END, _SEEN, _FREQUENT = 256, 257, 258
 _END_WORD = np.uint64(0x5851F42D4C957F2D)
 _RATE, _REFINE_RATE = 0.004, 0.02
@@ -227,17 +229,19 @@ def _named(model: Model, hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 def _ask(table: pa.Table, buckets: int) -> pa.Table:
     """The distinct tokens of a block of documents, with their counts in those to learn from, by group of tokens."""
-    found = []
-    for _, use, _, _, (hashes, _, _, firsts) in _lots(table):
+    found, letters = [], np.zeros(256, dtype=np.int64)
+    for _, learned, data, offsets, (hashes, _, _, firsts) in _lots(table):
         words, at = np.unique(hashes, return_inverse=True)
-        found.append((words, np.bincount(at, weights=(use != _TO_SCORE)[owners(firsts)])))
+        found.append((words, np.bincount(at, weights=learned[owners(firsts)])))
+        letters += np.bincount(data[np.repeat(learned, np.diff(offsets))], minlength=256)
     words, at = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
     counts = np.bincount(at, weights=np.concatenate([x for _, x in found])).astype(np.uint32)
     bucket = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     used, begins = np.unique(bucket, return_index=True)
     lots = [pa.array([x.tobytes() for x in np.split(column, begins[1:])], pa.binary()) for column in (words, counts)]
     blocks = pa.array(np.full(len(used), table["block"][0].as_py(), dtype=np.int32))
-    return pa.table([pa.array(used), blocks, *lots], ["bucket", "block", "words", "counts"])
+    once = pa.array([letters.tobytes()] + [b""] * (len(used) - 1), pa.binary())
+    return pa.table([pa.array(used), blocks, *lots, once], ["bucket", "block", "words", "counts", "letters"])
 
 
 def _tell(table: pa.Table) -> pa.Table:
@@ -249,6 +253,7 @@ def _tell(table: pa.Table) -> pa.Table:
     told = np.split(total[at], np.cumsum([len(x) for x in words])[:-1])
     often = np.flatnonzero((total > 1) & (total * FREQUENT_SHARE >= total.sum()))
     frequent = [{"word": w, "n": n} for w, n in zip(known[often].view(np.int64).tolist(), total[often].tolist(), strict=True)]
+    letters = np.frombuffer(b"".join(table["letters"].to_pylist()), dtype=np.int64).reshape(-1, 256).sum(axis=0)
     rows = len(told)
     return pa.table(
         {
@@ -259,6 +264,7 @@ def _tell(table: pa.Table) -> pa.Table:
             "words": pa.array([0] * rows + [int((total > 0).sum())], pa.int64()),
             "seen": pa.array([0] * rows + [int(total[total > 1].sum())], pa.int64()),
             "frequent": pa.array([[]] * rows + [frequent], pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))),
+            "letters": pa.array([[]] * rows + [letters.tolist()], pa.list_(pa.int64())),
         }
     )
 
@@ -298,37 +304,42 @@ def _counts(texts: list[tuple], told: pa.Table) -> list[np.ndarray]:
 
 
 def _lots(table: pa.Table) -> list[tuple]:
-    """Ids, use, lower-cased bytes, offsets and tokens of a block's texts, in lots of about STEP_BYTES."""
+    """Ids, whether learned, lower-cased bytes, offsets and tokens of a block's texts, in lots of about STEP_BYTES."""
     lots = []
     for batch in table.to_batches():
-        docs, use = batch["doc_id"].to_numpy(), batch["use"].to_numpy()
+        docs, learned = batch["doc_id"].to_numpy(), batch["learned"].to_numpy(zero_copy_only=False)
         for first, last, data, offsets in text_slices(batch["text"], STEP_BYTES):
             data = _lowered(data)
-            lots.append((docs[first:last], use[first:last], data, offsets, _tokens(data, offsets)))
+            lots.append((docs[first:last], learned[first:last], data, offsets, _tokens(data, offsets)))
     return lots
 
 
-def _learn_tables(texts: DataFrame, told: DataFrame, model: Model) -> tuple[np.ndarray, list[tuple]]:
-    """How often each bit value was seen in each slot, as log odds; and the texts to fit on, with their tokens' counts."""
+def _learn(texts: DataFrame, told: DataFrame, model: Model, fit: bool) -> tuple[np.ndarray, list[np.ndarray]]:
+    """How often each bit value was seen in each slot in the learned texts; and, to `fit` the mixer, what each block taught it.
+
+    That is its weights and corrections after all the block's learned texts, and the number of their bits.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def count(texts: pa.Table, told: pa.Table) -> pa.Table:
         total = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.uint32)
-        lots, fitted = _lots(texts), []
-        for (_, use, data, offsets, tokens), n in zip(lots, _counts(lots, told), strict=True):
-            slots, bits, _, borders = shared.value.spell(data, tokens, n > 1)
-            learned = slice(None) if (use == _TO_LEARN).all() else np.repeat(use == _TO_LEARN, np.diff(borders))
+        lots, own, seen = _lots(texts), replace(shared.value), 0
+        for (_, learned, data, _, tokens), n in zip(lots, _counts(lots, told), strict=True):
+            slots, bits, gates, borders = own.spell(data, tokens, n > 1)
+            if not learned.all():
+                sizes = np.diff(borders)
+                kept = np.repeat(learned, sizes)
+                slots, bits, gates, borders = slots[:, kept], bits[kept], gates[kept], np.append(0, np.cumsum(sizes[learned]))
             for k in range(CONTEXTS):
-                np.add.at(total[k], (2 * slots[k] + bits)[learned], np.uint32(1))
-            _, begin, end, firsts = tokens
-            for row in np.flatnonzero(use == _TO_FIT):
-                # Whole words only, so that each keeps its count.
-                own = slice(firsts[row], firsts[row + 1] - 1)
-                size = np.searchsorted(end[own], offsets[row] + FIT_BYTES)
-                cut = begin[own][size] if size < len(begin[own]) else offsets[row + 1]
-                fitted.append((np.append(n[own][:size], n[firsts[row + 1] - 1]), data[offsets[row] : cut]))
+                np.add.at(total[k], 2 * slots[k] + bits, np.uint32(1))
+            if fit and len(bits):
+                said = own.tell(slots)
+                for _ in range(-(-FIT_STEPS // len(lots))):
+                    _, own.weights, own.corrections = _mixed(said, bits, gates, borders, own)
+                seen += len(bits)
         rows = [(k, _packed(x)) for k, x in enumerate(total)]
-        rows += [(-1, np.int64(len(n)).tobytes() + n.tobytes() + data.tobytes()) for n, data in fitted]
+        if seen:
+            rows.append((-1, np.concatenate([own.weights.ravel(), own.corrections, [seen]]).astype(np.float64).tobytes()))
         context, tables = zip(*rows, strict=True)
         part = np.full(len(rows), told["block"][0].as_py(), dtype=np.int32)
         return pa.table([pa.array(context, pa.int32()), pa.array(part), pa.array(tables, pa.binary())], ["context", "part", "counts"])
@@ -337,29 +348,36 @@ def _learn_tables(texts: DataFrame, told: DataFrame, model: Model) -> tuple[np.n
     parts = found.where("context >= 0")
     while (parts.agg(F.max("part")).first()[0] or 0) > 0:
         parts = settle(parts.groupBy("context", F.floor(F.col("part") / ADDED)).applyInArrow(_added, _TABLE))
-    tables = np.zeros((CONTEXTS, 1 << SLOT_BITS), dtype=np.float32)
+    counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.uint32)
     for row in parts.collect():
-        seen = _unpacked(row["counts"]).reshape(-1, 2) + 0.4
-        tables[row["context"]] = np.log(seen[:, 1] / seen[:, 0])
-    fitted = []
-    for row in found.where("context < 0").collect():
-        size = 8 + 8 * int(np.frombuffer(row["counts"][:8], dtype=np.int64)[0])
-        fitted.append((np.frombuffer(row["counts"][8:size], dtype=np.int64), np.frombuffer(row["counts"][size:], dtype=np.uint8)))
-    return tables, fitted
-
-
-def _fit(model: Model, fitted: list[tuple]) -> None:
-    """Set the mixer's weights and corrections."""
-    if fitted:
-        n, data = map(np.concatenate, zip(*fitted, strict=True))
-        offsets = np.append(0, np.cumsum([len(data) for _, data in fitted]))
-        slots, bits, gates, borders = model.spell(data, _tokens(data, offsets), n > 1)
-        for _ in range(FIT_ROUNDS):
-            _, model.weights, model.corrections = _mixed(model.tell(slots), bits, gates, borders, model)
-
-
-def _first_model(sums: DataFrame, letters: np.ndarray) -> Model:
-    """A model without tables, whose code tree follows the counts of words and of the `letters` of some texts."""
+        counts[row["context"]] = _unpacked(row["counts"])
+    return counts, [np.frombuffer(row["counts"]) for row in found.where("context < 0").collect()]
+
+
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    seen = counts.reshape(CONTEXTS, -1, 2) + 0.4
+    return np.log(seen[..., 1] / seen[..., 0]).astype(np.float32)
+
+
+def _teach(model: Model, texts: DataFrame, told: DataFrame) -> None:
+    """Set the model's tables, weights and corrections from all learned texts.
+
+    The mixer would trust tables too much that hold the very text that they tell, so two parts of the blocks take turns.
+    """
+    one, others = F.col("block") % FOLDS == 0, F.col("block") % FOLDS != 0
+    first, _ = _learn(texts.where(one), told.where(one), model, fit=False)
+    model.tables = _log_odds(first)
+    rest, taught = _learn(texts.where(others), told.where(others), model, fit=True)
+    _, more = _learn(texts.where(one), told.where(one), replace(model, tables=_log_odds(rest)), fit=True)
+    if taught + more:
+        lessons = np.array(taught + more)
+        mean = np.average(lessons[:, :-1], axis=0, weights=lessons[:, -1])
+        model.weights, model.corrections = mean[: 2 * CONTEXTS].reshape(CONTEXTS, 2), mean[2 * CONTEXTS :]
+    model.tables = _log_odds(np.minimum(first.astype(np.uint64) + rest, 0xFFFFFFFF))
+
+
+def _first_model(sums: DataFrame) -> Model:
+    """A model without tables, whose code tree follows the counts of words and letters."""
     tokens, words, seen = (x or 0 for x in sums.agg(F.sum("tokens"), F.sum("words"), F.sum("seen")).first())
     rows = sums.select(F.inline("frequent")).where(F.col("n") * FREQUENT_SHARE >= tokens).collect()
     counts = {row["word"] % (1 << 64): row["n"] for row in rows}
@@ -369,7 +387,10 @@ def _first_model(sums: DataFrame, letters: np.ndarray) -> Model:
     often = np.array([counts[word] for word in sorted(counts)], dtype=np.float64)
     weights[_SEEN] += max(seen - often.sum(), 0)
     # A new word takes about eight letters and a space.
-    spelling = np.bincount(letters, minlength=256) / max(len(letters), 1) + 1e-5
+    letters = np.zeros(256)
+    for row in sums.select(F.posexplode("letters").alias("letter", "n")).groupBy("letter").agg(F.sum("n").alias("n")).collect():
+        letters[row["letter"]] = row["n"]
+    spelling = letters / max(letters.sum(), 1) + 1e-5
     spelling[0x20] = 1 / 8
     weights[:256] += 8 * (tokens - seen) * spelling
     zeros = np.zeros((CONTEXTS, 1 << SLOT_BITS), dtype=np.float32)
@@ -403,20 +424,14 @@ def score(documents: DataFrame, learned: Column) -> DataFrame:
     """
     learned = F.coalesce(learned, F.lit(False))
     texts = documents.select(F.col("doc_id").cast("long"), "text", learned.alias("learned"), F.xxhash64("doc_id", "text").alias("h"))
-    size, learning = texts.agg(F.sum(F.octet_length("text")), F.count_if("learned")).first()
-    blocks = (size or 0) // BLOCK_BYTES + 1
-    # Documents that the mixer is fitted on stay out of the tables, or it would trust these too much.
-    fitted = F.pmod(F.xxhash64("h"), F.lit(1_000_000_007)) < int(min(0.1, FIT_DOCUMENTS / max(learning, 1)) * 1_000_000_007)
-    use = F.when(~F.col("learned"), _TO_SCORE).when(fitted, _TO_FIT).otherwise(_TO_LEARN).cast("byte")
-    texts = texts.select(F.pmod("h", F.lit(blocks)).cast("int").alias("block"), "doc_id", "text", use.alias("use"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    blocks = (size or 0) // BLOCK_BYTES + 2
+    texts = texts.select(F.pmod("h", F.lit(blocks)).cast("int").alias("block"), "doc_id", "text", "learned")
     asked = texts.groupBy("block").applyInArrow(lambda table: _ask(table, blocks), _ASKED)
     told = settle(asked.groupBy("bucket").applyInArrow(_tell, _TOLD))
-    letters = texts.where(F.col("use") == _TO_FIT).select(F.substring("text", 1, FIT_BYTES).alias("text")).collect()
-    letters = _lowered(np.frombuffer("".join(row["text"] or "" for row in letters).encode(), dtype=np.uint8))
-    model = _first_model(told.where("block = -1"), letters)
+    model = _first_model(told.where("block = -1"))
     counted = told.where("block >= 0").select("block", "bucket", "counts")
-    model.tables, sample = _learn_tables(texts, counted, model)
-    _fit(model, sample)
+    _teach(model, texts, counted)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pa.Table, told: pa.Table) -> pa.Table:

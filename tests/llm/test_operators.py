@@ -381,6 +381,18 @@ def test_likelihoods(spark, empty):
     assert context_mixing.score(frame, F.lit(False)).where("score <= 0").count() == len(rows)
 
 
+def test_every_learned_text_counts(spark):
+    """Made-up texts of the same common words: a copy of any learned one is likelier than its words in another order."""
+    rng = random.Random(5)
+    learned = [[f"w{rng.randrange(300)}" for _ in range(60)] for _ in range(300)]
+    rows = [(k, " ".join(words), True) for k, words in enumerate(learned)]
+    rows += [(1000 + k, " ".join(words), False) for k, words in enumerate(learned)]
+    rows += [(2000 + k, " ".join(rng.sample(words, 60)), False) for k, words in enumerate(learned)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
+    got = {row.doc_id: row.score for row in context_mixing.score(frame, F.col("learned")).collect()}
+    assert all(got[1000 + k] > got[2000 + k] + 20 for k in range(300))
+
+
 @pytest.mark.parametrize("weights", [[1, 1, 1], [5, 0, 1e-6], [0, 0, 0], [1e-9, 3, 2]])
 def test_portions_of_a_mixture(weights):
     """Every token has a place of its own, small sources keep their documents nearly whole, and shares hold."""
