@@ -3,8 +3,9 @@
 A neighbour of a neighbour is likely a neighbour. Every vector starts with the best of some blocks of vectors that lie
 on the same side of random planes; in each round it introduces its neighbours to each other, and all keep their
 best. A search then walks the graph greedily from the query's own place, expanding what is new among its best nodes.
-Rounds and steps go on until hardly anything changes, so their number follows the table. Each is a join, so no task
-holds more than some lists of neighbours with their vectors. Equal vectors are one node.
+Rounds and steps go on until hardly anything changes, so their number follows the table. Neighbours travel as whole
+lists, and only those that are good enough to enter a list are sent to it. No task holds more than some parts of the
+nodes with what their lists name. Equal vectors are one node.
 """
 
 from __future__ import annotations
@@ -13,34 +14,90 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import settle
+from shopstream.llm.words import mix
 
 DEGREE = 32
+#: Of so many links of a node, the best in either direction, its neighbours are introduced and searches go on.
+LINKS = 48
 #: Rounds and steps end when at most this share of edges, or of the nodes that searches keep, is new.
 SETTLED = 0.15
 #: In each round a node hears of so many best neighbours from each list that it stands in.
 INTRODUCED = 8
 #: First neighbours come from so many orders of the vectors, each cut into blocks.
-ORDERS = 4
-BLOCK = 256
+ORDERS = 8
+BLOCK = 1024
 PLANES = 10
 #: The search keeps the best nodes of each query: so many for each doubling of the table.
 BEAM = 12
-EDGE = "id long, near long, score double"
+#: Vector components in one part of the nodes.
+PART = 1 << 16
+LISTS = "id long, near array<long>, score array<double>, new array<boolean>"
 
 
-def _best(edges: DataFrame, of: str, count: int) -> DataFrame:
-    """The `count` highest scores for each value of `of`, ties to the smaller id."""
-    rank = F.row_number().over(Window.partitionBy(of).orderBy(F.desc("score"), "near"))
-    return edges.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Packed vectors as rows, in double precision."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
+
+
+def _packed(nodes: DataFrame) -> DataFrame:
+    """`id`, `vector` as bytes, and `place`, a number by which nodes are dealt into parts."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch["vector"].flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
+                columns = [batch["id"], pa.array([x.tobytes() for x in rows]), pa.array(_places(batch["id"].to_numpy()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "place"])
+
+    return nodes.mapInArrow(pack, "id long, vector binary, place long")
+
+
+def _places(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.astype(np.uint64)) >> np.uint64(33)).astype(np.int64)
+
+
+def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Lists of these sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """The vectors of a column as rows, in double precision."""
-    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+def _lists(ids: np.ndarray, near: np.ndarray, score: np.ndarray, new: np.ndarray, count: int) -> pa.RecordBatch:
+    """For each id its `count` best of these edges, best first, ties to the smaller id; an edge found again isn't new."""
+    order = np.lexsort((new, near, ids))
+    ids, near, score, new = ids[order], near[order], score[order], new[order]
+    once = np.append(True, (ids[1:] != ids[:-1]) | (near[1:] != near[:-1]))[: len(ids)]
+    ids, near, score, new = ids[once], near[once], score[once], new[once]
+    order = np.lexsort((near, -score, ids))
+    owners, sizes = np.unique(ids, return_counts=True)
+    order = order[np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < count]
+    sizes = np.minimum(sizes, count)
+    columns = [pa.array(owners), *(_cut(x[order], sizes) for x in (near, score, new))]
+    return pa.RecordBatch.from_arrays(columns, ["id", "near", "score", "new"])
+
+
+def _edges(lists: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """The id, neighbour, score and newness of each edge."""
+    sizes = pc.list_value_length(lists["near"]).to_numpy()
+    flat = [pc.list_flatten(lists[name]) for name in ("near", "score", "new")]
+    return [np.repeat(lists["id"].to_numpy(), sizes), *(x.to_numpy(zero_copy_only=False) if isinstance(x, pa.Array) else x.to_numpy() for x in flat)]
+
+
+def _best(lists: DataFrame, count: int, parts: int) -> DataFrame:
+    """One list for each id, of the `count` best in all its lists."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_lists(*_edges(table), count)])
+
+    return lists.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts))).applyInArrow(merge, LISTS)
+
+
+def _known(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("new", F.array_repeat(F.lit(False), F.size("near")))
 
 
 def _top_pairs(ids: np.ndarray, vectors: np.ndarray, count: int) -> list[np.ndarray]:
@@ -52,12 +109,7 @@ def _top_pairs(ids: np.ndarray, vectors: np.ndarray, count: int) -> list[np.ndar
     return [np.repeat(ids, count), ids[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()]
 
 
-def _edges(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-    columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "near", "score"])
-
-
-def _first_edges(nodes: DataFrame, width: int, order: int) -> DataFrame:
+def _first_lists(nodes: DataFrame, width: int, order: int) -> DataFrame:
     planes = np.random.default_rng(order).normal(size=(width, PLANES + 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,75 +117,110 @@ def _first_edges(nodes: DataFrame, width: int, order: int) -> DataFrame:
             if batch.num_rows:
                 sides = _matrix(batch["vector"]) @ planes
                 cell = (sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES))
-                yield batch.append_column("place", pa.array(cell + 1 / (1 + np.exp(-sides[:, -1])), pa.float64()))
+                side = pa.array(cell + 1 / (1 + np.exp(-sides[:, -1])), pa.float64())
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], side], ["id", "vector", "side"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK):
                 rows = batch.slice(first, BLOCK)
-                yield _edges([_top_pairs(rows["id"].to_numpy(), _matrix(rows["vector"]), DEGREE)])
+                ids, near, score = _top_pairs(rows["id"].to_numpy(), _matrix(rows["vector"]), DEGREE)
+                yield _lists(ids, near, score, np.ones(len(ids), dtype=bool), DEGREE)
+
+    placed = nodes.mapInArrow(place, "id long, vector binary, side double")
+    return placed.repartitionByRange("side").sortWithinPartitions("side").mapInArrow(compare, LISTS)
 
-    placed = nodes.mapInArrow(place, f"id long, vector {dict(nodes.dtypes)['vector']}, place double")
-    return placed.repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, EDGE)
 
+def _both_ways(graph: DataFrame, parts: int) -> DataFrame:
+    """The best links of each node, whichever end has the other in its list."""
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """The graph's edges and, for each node, its best edges from others."""
-    back = _best(edges.select(F.col("near").alias("id"), F.col("id").alias("near"), "score"), "id", DEGREE)
-    return edges.unionByName(back).select("id", "near").distinct()
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, near, score, new = _edges(batch)
+            yield _lists(near, ids, score, new, LINKS)
 
+    return _best(graph.unionByName(graph.mapInArrow(turn, LISTS)), LINKS, parts).select("id", "near")
 
-def _introduce(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges between the neighbours of each node, in both directions of the graph."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for ids, vectors in zip(batch["ids"], batch["vectors"], strict=True):
-                if len(ids) > 1:
-                    parts.append(_top_pairs(ids.values.to_numpy(), _matrix(vectors.values), INTRODUCED))
-            if parts:
-                yield _edges(parts)
-
-    both = _both_ways(edges)
-    met = both.join(nodes.select(F.col("id").alias("near"), "vector"), "near")
-    lists = met.groupBy("id").agg(F.collect_list("near").alias("ids"), F.collect_list("vector").alias("vectors"))
-    return lists.select("ids", "vectors").mapInArrow(compare, EDGE)
-
-
-def build_graph(nodes: DataFrame) -> DataFrame:
-    """EDGE rows: about the DEGREE nearest others of each node (`id`, `vector`)."""
-    first = nodes.first()
-    if first is None:
-        return nodes.sparkSession.createDataFrame([], EDGE)
-    found = _first_edges(nodes, len(first["vector"]), 0)
+def _introduce(graph: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
+    """Edges between the linked neighbours of each node, where they are better than the worst in a full list."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        near, worst, vectors = table["near"].to_numpy(), table["worst"].to_numpy(), _matrix(table["vector"])
+        _, begins = np.unique(table["id"].to_numpy(), return_index=True)
+        found = []
+        for begin, end in zip(begins, np.append(begins[1:], len(near)), strict=True):
+            ids, other, score = _top_pairs(near[begin:end], vectors[begin:end], INTRODUCED)
+            better = score > np.repeat(worst[begin:end], len(ids) // (end - begin))
+            found.append((ids[better], other[better], score[better]))
+        ids, other, score = map(np.concatenate, zip(*found, strict=True))
+        return pa.Table.from_batches([_lists(ids, other, score, np.ones(len(ids), dtype=bool), DEGREE)])
+
+    known = nodes.join(graph.select("id", _worst(DEGREE).alias("worst")), "id")
+    links = _both_ways(graph, parts).select("id", F.explode("near").alias("near"))
+    met = links.join(known.select(F.col("id").alias("near"), "vector", "worst"), "near")
+    return met.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts))).applyInArrow(compare, LISTS)
+
+
+def _worst(count: int) -> Column:
+    """What a score must exceed to enter a list of `count`."""
+    return F.when(F.size("score") < count, float("-inf")).otherwise(F.element_at("score", -1))
+
+
+def _build_graph(nodes: DataFrame, width: int, parts: int) -> DataFrame:
+    """LISTS rows: about the DEGREE nearest others of each node."""
+    found = _first_lists(nodes, width, 0)
     for order in range(1, ORDERS):
-        found = found.unionByName(_first_edges(nodes, len(first["vector"]), order))
-    edges = settle(_best(found.distinct(), "id", DEGREE))
+        found = found.unionByName(_first_lists(nodes, width, order))
+    graph = settle(_best(found, DEGREE, parts))
     while True:
-        known = edges.select("*", F.lit(0).alias("new")).unionByName(_introduce(edges, nodes).withColumn("new", F.lit(1)))
-        found = known.groupBy("id", "near").agg(F.max("score").alias("score"), F.min("new").alias("new"))
-        found = settle(_best(found, "id", DEGREE))
-        edges = found.drop("new")
-        if _new_share(found) <= SETTLED:
-            return edges
+        graph = settle(_best(_known(graph).unionByName(_introduce(graph, nodes, parts)), DEGREE, parts))
+        if _new_share(graph) <= SETTLED:
+            return graph
 
 
-def _new_share(found: DataFrame) -> float:
-    return found.agg(F.avg("new")).first()[0] or 0
+def _new_share(lists: DataFrame) -> float:
+    new, edges = lists.agg(F.sum(F.size(F.filter("new", lambda x: x))), F.sum(F.size("near"))).first()
+    return new / edges if edges else 0
 
 
-def _scored(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Inner products of (`id`, `near`) pairs."""
+def _scored(asked: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
+    """Inner products of each asked `vector` with the nodes in its list `near`, where they exceed `worst`.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                products = np.einsum("ij,ij->i", _matrix(batch["vector"]), _matrix(batch["other"]))
-                yield pa.RecordBatch.from_arrays([batch["id"], batch["near"], pa.array(products)], ["id", "near", "score"])
+    A list is cut by the parts of the nodes, so that a vector goes to each part once and not to every node.
+    """
 
-    other = nodes.select(F.col("id").alias("near"), F.col("vector").alias("other"))
-    return pairs.join(other, "near").join(nodes, "id").select("id", "near", "vector", "other").mapInArrow(score, EDGE)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = pc.list_flatten(batch["near"]).to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["near"]).to_numpy())
+            key, at = row * parts + _places(near) % parts, None
+            at = np.argsort(key, kind="stable")
+            keys, sizes = np.unique(key, return_counts=True)
+            rows = batch.select(["id", "vector", "worst"]).take(pa.array(keys // parts))
+            columns = [*rows.columns, _cut(near[at], sizes), pa.array(keys % parts)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "worst", "near", "part"])
+
+    def score(asked: pa.Table, nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("id")
+        ids, vectors, asking = nodes["id"].to_numpy(), _matrix(nodes["vector"]), _matrix(asked["vector"])
+        sizes = pc.list_value_length(asked["near"]).to_numpy()
+        near = pc.list_flatten(asked["near"]).to_numpy()
+        at = np.searchsorted(ids, near)
+        ends = np.cumsum(sizes)
+        scores = np.empty(len(near))
+        for k, (begin, end) in enumerate(zip(ends - sizes, ends, strict=True)):
+            scores[begin:end] = vectors[at[begin:end]] @ asking[k]
+        better = scores > np.repeat(asked["worst"].to_numpy(), sizes)
+        found = np.repeat(asked["id"].to_numpy(), sizes)[better]
+        return pa.Table.from_batches([_lists(found, near[better], scores[better], np.ones(len(found), dtype=bool), len(near))])
+
+    lists = asked.select("id", "vector", "worst", "near").mapInArrow(
+        cut, "id long, vector binary, worst double, near array<long>, part long"
+    )
+    held = nodes.select("id", "vector", (F.col("place") % parts).alias("part"))
+    return lists.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(score, LISTS)
 
 
 def _usable() -> Column:
@@ -142,6 +229,32 @@ def _usable() -> Column:
     return F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
 
 
+def _search(starts: DataFrame, nodes: DataFrame, width: int, parts: int, count: int) -> DataFrame:
+    """LISTS rows: the `count` best nodes, itself included, that a walk over the graph finds for each node in `starts`."""
+    graph = _build_graph(nodes, width, parts)
+    links = settle(_both_ways(graph, parts)).select(F.col("id").alias("at"), F.col("near").alias("next"))
+    vectors = settle(nodes.join(starts, "id", "semi").select("id", "vector"))
+    itself = vectors.select("*", F.lit(float("-inf")).alias("worst"), F.array("id").alias("near"))
+    beam = _scored(itself, nodes, parts).unionByName(graph.join(starts, "id", "semi"))
+    beam = settle(_best(beam.withColumn("new", F.array_repeat(F.lit(True), F.size("near"))), count, parts))
+    while True:
+        ahead = beam.select("id", F.explode(F.filter("near", lambda x, k: F.get("new", k))).alias("at")).join(links, "at")
+        ahead = ahead.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
+        asked = ahead.join(beam, "id").join(vectors, "id").select(
+            "id", "vector", _worst(count).alias("worst"), F.array_except("next", "near").alias("near")
+        )
+        # What was expanded before is old; where it left the best nodes, it is too bad to come back.
+        beam = settle(_best(_known(beam).unionByName(_scored(asked, nodes, parts)), count, parts))
+        if _new_share(beam) <= SETTLED:
+            return beam
+
+
+def _first(rows: DataFrame, of: str, count: int) -> DataFrame:
+    """The `count` highest scores for each value of `of`, ties to the smaller id."""
+    rank = F.row_number().over(Window.partitionBy(of).orderBy(F.desc("score"), "near"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 def nearest(embeddings: DataFrame, queried: Column, count: int = 20) -> DataFrame:
     """query_id, rank, vec_id and score of the `count` nearest found for each row that `queried` selects.
 
@@ -150,30 +263,18 @@ def nearest(embeddings: DataFrame, queried: Column, count: int = 20) -> DataFram
     """
     vectors = embeddings.select("vec_id", F.col("embedding").alias("vector"), queried.alias("asks"))
     vectors = vectors.where(_usable()).dropDuplicates(["vec_id"])
-    equal = vectors.groupBy("vector").agg(F.min("vec_id").alias("id"))
-    nodes = settle(equal.select("id", "vector"))
-    members = settle(vectors.join(nodes, "vector").select("id", "vec_id", "asks"))
-    graph = build_graph(nodes)
+    equal = settle(vectors.groupBy("vector").agg(F.min("vec_id").alias("id")))
+    members = settle(vectors.join(equal, "vector").select("id", "vec_id", "asks"))
+    nodes = settle(_packed(equal.select("id", "vector")))
+    size, width = equal.agg(F.count("*"), F.max(F.size("vector"))).first()
     starts = members.where("asks").select("id").distinct()
-    itself = starts.select("id", F.col("id").alias("near"))
-    beam = settle(_scored(itself, nodes).unionByName(graph.join(starts, "id", "semi")).withColumn("new", F.lit(1)))
-    links = settle(_both_ways(graph)).select(F.col("id").alias("near"), F.col("near").alias("next"))
-    width = max(4 * count, BEAM * nodes.count().bit_length())
-    while True:
-        ahead = beam.where("new = 1").join(links, "near").select("id", F.col("next").alias("near")).distinct()
-        fresh = _scored(ahead.join(beam.select("id", "near"), ["id", "near"], "anti"), nodes)
-        # What was expanded before is old, also where it left the best nodes and comes back no better.
-        both = beam.withColumn("new", F.lit(0)).unionByName(fresh.withColumn("new", F.lit(1)))
-        beam = settle(_best(both, "id", width))
-        if _new_share(beam) <= SETTLED:
-            break
+    parts = size * (width or 0) // PART + 1
+    beam = _search(starts, nodes, width or 0, parts, max(4 * count, BEAM * size.bit_length()))
     # Of equal vectors only the first can be among the nearest; one more, as the query itself doesn't count.
     place = F.row_number().over(Window.partitionBy("id").orderBy("vec_id"))
     first = members.withColumn("place", place).where(F.col("place") <= count + 1).select(F.col("id").alias("near"), "vec_id")
     asked = members.where("asks").select("id", F.col("vec_id").alias("query_id"))
-    found = beam.join(first, "near").select("id", "vec_id", "score")
-    found = _best(found.withColumnRenamed("vec_id", "near"), "id", count + 1)
+    found = beam.select("id", F.inline(F.arrays_zip("near", "score"))).join(first, "near")
+    found = _first(found.select("id", F.col("vec_id").alias("near"), "score"), "id", count + 1).drop("rank")
     found = asked.join(found, "id").where(F.col("near") != F.col("query_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "near"))
-    ranked = found.select("query_id", rank.alias("rank"), F.col("near").alias("vec_id"), "score")
-    return ranked.where(F.col("rank") <= count)
+    return _first(found, "query_id", count).select("query_id", "rank", F.col("near").alias("vec_id"), "score")
