@@ -1,11 +1,12 @@
-"""Approximate nearest neighbours by inner product, over a graph that NN-descent builds.
-
-A neighbour of a neighbour is likely a neighbour. Every vector starts with the best of some blocks of vectors that lie
-on the same side of random planes; in each round it introduces its neighbours to each other, and all keep their
-best. A search then walks the graph greedily from the query's own place, expanding what is new among its best nodes.
-Rounds and steps go on until hardly anything changes, so their number follows the table. Neighbours travel as whole
-lists, and only those that are good enough to enter a list are sent to it. No task holds more than some parts of the
-nodes with what their lists name. Equal vectors are one node.
+"""Approximate nearest neighbours by inner product, over graphs that NN-descent builds.
+
+A neighbour of a neighbour is likely a neighbour. The nodes are dealt into parts of bounded size, and each part gets a
+graph of its own: every vector starts with the best of some blocks of vectors that lie on the same side of random
+planes, and then looks for better ones among the neighbours of its neighbours, until hardly any list changes. A search
+walks each part's graph greedily, expanding the best nodes that it hasn't expanded yet until none is left among those it
+keeps, and the best of all parts are the answer. So a graph never leaves its task while it grows, vectors are shuffled a
+few times in all, and memory doesn't depend on the size of the table. Building takes time in proportion to the nodes,
+searching to the queries times the parts. Equal vectors are one node.
 """
 
 from __future__ import annotations
@@ -14,29 +15,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import settle
 from shopstream.llm.words import mix
 
+#: Nodes in one part, and queries that one task asks of it.
+PART = 1 << 14
+LOT = 1 << 13
 DEGREE = 32
-#: Of so many links of a node, the best in either direction, its neighbours are introduced and searches go on.
+#: Of so many links of a node, the best in either direction, searches go on.
 LINKS = 48
-#: Rounds and steps end when at most this share of edges, or of the nodes that searches keep, is new.
+#: Each node looks at so many neighbours of so many neighbours in a round.
+INTRODUCED = 16
+#: Rounds end when at most this share of all list entries is new.
 SETTLED = 0.15
-#: In each round a node hears of so many best neighbours from each list that it stands in.
-INTRODUCED = 8
 #: First neighbours come from so many orders of the vectors, each cut into blocks.
-ORDERS = 8
+ORDERS = 4
 BLOCK = 1024
 PLANES = 10
-#: The search keeps the best nodes of each query: so many for each doubling of the table.
-BEAM = 12
-#: Vector components in one part of the nodes.
-PART = 1 << 16
-LISTS = "id long, near array<long>, score array<double>, new array<boolean>"
+#: A search starts from the best of so many nodes, keeps the best BEAM and expands up to EXPANDED at once.
+ENTRIES = 256
+BEAM = 96
+EXPANDED = 8
+#: Vector components that are gathered at a time.
+HELD = 1 << 22
+GRAPH = "part long, id long, vector binary, links binary"
+FOUND = "id long, near long, score double"
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,183 +50,173 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
 
 
-def _packed(nodes: DataFrame) -> DataFrame:
-    """`id`, `vector` as bytes, and `place`, a number by which nodes are dealt into parts."""
+def _packed(nodes: DataFrame, parts: int) -> DataFrame:
+    """`part`, `id`, and `vector` as bytes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 rows = batch["vector"].flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
-                columns = [batch["id"], pa.array([x.tobytes() for x in rows]), pa.array(_places(batch["id"].to_numpy()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "place"])
-
-    return nodes.mapInArrow(pack, "id long, vector binary, place long")
-
-
-def _places(ids: np.ndarray) -> np.ndarray:
-    return (mix(ids.astype(np.uint64)) >> np.uint64(33)).astype(np.int64)
-
-
-def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Lists of these sizes."""
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
-
-
-def _lists(ids: np.ndarray, near: np.ndarray, score: np.ndarray, new: np.ndarray, count: int) -> pa.RecordBatch:
-    """For each id its `count` best of these edges, best first, ties to the smaller id; an edge found again isn't new."""
-    order = np.lexsort((new, near, ids))
-    ids, near, score, new = ids[order], near[order], score[order], new[order]
-    once = np.append(True, (ids[1:] != ids[:-1]) | (near[1:] != near[:-1]))[: len(ids)]
-    ids, near, score, new = ids[once], near[once], score[once], new[once]
-    order = np.lexsort((near, -score, ids))
-    owners, sizes = np.unique(ids, return_counts=True)
-    order = order[np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < count]
-    sizes = np.minimum(sizes, count)
-    columns = [pa.array(owners), *(_cut(x[order], sizes) for x in (near, score, new))]
-    return pa.RecordBatch.from_arrays(columns, ["id", "near", "score", "new"])
-
-
-def _edges(lists: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
-    """The id, neighbour, score and newness of each edge."""
-    sizes = pc.list_value_length(lists["near"]).to_numpy()
-    flat = [pc.list_flatten(lists[name]) for name in ("near", "score", "new")]
-    return [np.repeat(lists["id"].to_numpy(), sizes), *(x.to_numpy(zero_copy_only=False) if isinstance(x, pa.Array) else x.to_numpy() for x in flat)]
-
-
-def _best(lists: DataFrame, count: int, parts: int) -> DataFrame:
-    """One list for each id, of the `count` best in all its lists."""
-
-    def merge(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_lists(*_edges(table), count)])
-
-    return lists.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts))).applyInArrow(merge, LISTS)
-
-
-def _known(lists: DataFrame) -> DataFrame:
-    return lists.withColumn("new", F.array_repeat(F.lit(False), F.size("near")))
-
-
-def _top_pairs(ids: np.ndarray, vectors: np.ndarray, count: int) -> list[np.ndarray]:
-    """For each vector, the best others of the same small set."""
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    count = min(count, len(ids) - 1)
-    best = np.argpartition(-scores, count - 1, axis=1)[:, :count] if count > 0 else np.zeros((len(ids), 0), dtype=int)
-    return [np.repeat(ids, count), ids[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()]
-
-
-def _first_lists(nodes: DataFrame, width: int, order: int) -> DataFrame:
-    planes = np.random.default_rng(order).normal(size=(width, PLANES + 1))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                sides = _matrix(batch["vector"]) @ planes
-                cell = (sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES))
-                side = pa.array(cell + 1 / (1 + np.exp(-sides[:, -1])), pa.float64())
-                yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], side], ["id", "vector", "side"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK):
-                rows = batch.slice(first, BLOCK)
-                ids, near, score = _top_pairs(rows["id"].to_numpy(), _matrix(rows["vector"]), DEGREE)
-                yield _lists(ids, near, score, np.ones(len(ids), dtype=bool), DEGREE)
-
-    placed = nodes.mapInArrow(place, "id long, vector binary, side double")
-    return placed.repartitionByRange("side").sortWithinPartitions("side").mapInArrow(compare, LISTS)
-
-
-def _both_ways(graph: DataFrame, parts: int) -> DataFrame:
+                part = (mix(batch["id"].to_numpy().astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % parts
+                columns = [pa.array(part), batch["id"], pa.array([x.tobytes() for x in rows])]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "id", "vector"])
+
+    return nodes.mapInArrow(pack, "part long, id long, vector binary")
+
+
+def _take(order: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
+    return [np.take_along_axis(table, order, 1) for table in tables]
+
+
+def _merged(
+    near: np.ndarray, score: np.ndarray, more: np.ndarray, more_score: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The `count` best different neighbours in each row of both tables, best first, and how many the second added."""
+    known = near.shape[1]
+    near, score = np.concatenate([near, more], axis=1), np.concatenate([score, more_score], axis=1)
+    order = np.argsort(near, axis=1, kind="stable")
+    near, score = _take(order, near, score)
+    score[:, 1:][near[:, 1:] == near[:, :-1]] = -np.inf
+    best = np.argpartition(-score, count - 1, axis=1)[:, :count]
+    near, score, order = _take(best, near, score, order)
+    added = np.count_nonzero((order >= known) & (score > -np.inf))
+    return *_take(np.argsort(-score, axis=1), near, score), added
+
+
+def _first_lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best neighbours of each vector in its blocks; places without one name the vector itself, with no score."""
+    near = np.repeat(np.arange(len(vectors))[:, None], DEGREE, axis=1)
+    score = np.full(near.shape, -np.inf)
+    random = np.random.default_rng(1)
+    for _ in range(ORDERS):
+        sides = vectors @ random.normal(size=(vectors.shape[1], PLANES + 1))
+        order = np.lexsort((sides[:, -1], (sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES))))
+        for first in range(0, len(order), BLOCK):
+            rows = order[first : first + BLOCK]
+            count = min(DEGREE, len(rows) - 1)
+            if count:
+                scores = vectors[rows] @ vectors[rows].T
+                np.fill_diagonal(scores, -np.inf)
+                best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+                near[rows], score[rows], _ = _merged(near[rows], score[rows], rows[best], *_take(best, scores), DEGREE)
+    return near, score
+
+
+def _both_ways(near: np.ndarray, score: np.ndarray) -> np.ndarray:
     """The best links of each node, whichever end has the other in its list."""
+    ends, starts = near.ravel(), np.repeat(np.arange(len(near)), near.shape[1])
+    order = np.lexsort((-score.ravel(), ends))
+    order = order[score.ravel()[order] > -np.inf]
+    ends, starts, scores = ends[order], starts[order], score.ravel()[order]
+    place = np.arange(len(ends)) - np.searchsorted(ends, ends)
+    kept = place < LINKS
+    back = np.repeat(np.arange(len(near))[:, None], LINKS, axis=1)
+    back_score = np.full(back.shape, -np.inf)
+    back[ends[kept], place[kept]], back_score[ends[kept], place[kept]] = starts[kept], scores[kept]
+    return _merged(near, score, back, back_score, LINKS)[0]
+
+
+def _links(vectors: np.ndarray) -> np.ndarray:
+    """For each vector the places of about the nearest others, by NN-descent."""
+    near, score = _first_lists(vectors)
+    step = max(1, HELD // (INTRODUCED**2 * vectors.shape[1]))
+    while True:
+        links, added = _both_ways(near, score)[:, :INTRODUCED], 0
+        for first in range(0, len(near), step):
+            rows = np.arange(first, min(first + step, len(near)))
+            met = links[links[rows]].reshape(len(rows), -1)
+            scores = np.matmul(vectors[met], vectors[rows][:, :, None])[:, :, 0]
+            scores[met == rows[:, None]] = -np.inf
+            near[rows], score[rows], new = _merged(near[rows], score[rows], met, scores, DEGREE)
+            added += new
+        if added <= SETTLED * near.size:
+            return _both_ways(near, score)
 
-    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, near, score, new = _edges(batch)
-            yield _lists(near, ids, score, new, LINKS)
-
-    return _best(graph.unionByName(graph.mapInArrow(turn, LISTS)), LINKS, parts).select("id", "near")
 
+def _build_graphs(nodes: DataFrame) -> DataFrame:
+    """GRAPH rows: each node with the places of its links among the nodes of its part, in the order of their ids."""
 
-def _introduce(graph: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
-    """Edges between the linked neighbours of each node, where they are better than the worst in a full list."""
+    def build(part: pa.Table) -> pa.Table:
+        part = part.sort_by("id")
+        links = _links(_matrix(part["vector"])).astype(np.int32)
+        return part.append_column("links", pa.array([row.tobytes() for row in links]))
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        near, worst, vectors = table["near"].to_numpy(), table["worst"].to_numpy(), _matrix(table["vector"])
-        _, begins = np.unique(table["id"].to_numpy(), return_index=True)
-        found = []
-        for begin, end in zip(begins, np.append(begins[1:], len(near)), strict=True):
-            ids, other, score = _top_pairs(near[begin:end], vectors[begin:end], INTRODUCED)
-            better = score > np.repeat(worst[begin:end], len(ids) // (end - begin))
-            found.append((ids[better], other[better], score[better]))
-        ids, other, score = map(np.concatenate, zip(*found, strict=True))
-        return pa.Table.from_batches([_lists(ids, other, score, np.ones(len(ids), dtype=bool), DEGREE)])
-
-    known = nodes.join(graph.select("id", _worst(DEGREE).alias("worst")), "id")
-    links = _both_ways(graph, parts).select("id", F.explode("near").alias("near"))
-    met = links.join(known.select(F.col("id").alias("near"), "vector", "worst"), "near")
-    return met.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts))).applyInArrow(compare, LISTS)
-
-
-def _worst(count: int) -> Column:
-    """What a score must exceed to enter a list of `count`."""
-    return F.when(F.size("score") < count, float("-inf")).otherwise(F.element_at("score", -1))
-
-
-def _build_graph(nodes: DataFrame, width: int, parts: int) -> DataFrame:
-    """LISTS rows: about the DEGREE nearest others of each node."""
-    found = _first_lists(nodes, width, 0)
-    for order in range(1, ORDERS):
-        found = found.unionByName(_first_lists(nodes, width, order))
-    graph = settle(_best(found, DEGREE, parts))
-    while True:
-        graph = settle(_best(_known(graph).unionByName(_introduce(graph, nodes, parts)), DEGREE, parts))
-        if _new_share(graph) <= SETTLED:
-            return graph
+    return nodes.groupBy("part").applyInArrow(build, GRAPH)
 
 
-def _new_share(lists: DataFrame) -> float:
-    new, edges = lists.agg(F.sum(F.size(F.filter("new", lambda x: x))), F.sum(F.size("near"))).first()
-    return new / edges if edges else 0
+def _single(vectors: np.ndarray) -> np.ndarray:
+    """These vectors, scaled to fit, in single precision."""
+    return (vectors / np.abs(vectors).max()).astype(np.float32)
 
 
-def _scored(asked: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
-    """Inner products of each asked `vector` with the nodes in its list `near`, where they exceed `worst`.
+def _walk(vectors: np.ndarray, links: np.ndarray, asked: np.ndarray, own: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of the best nodes that a walk over the links finds for each asked vector.
 
-    A list is cut by the parts of the nodes, so that a vector goes to each part once and not to every node.
+    `own` is the place of the asked vector itself, or that of any node. Places without a node have no score. The way is
+    found in single precision, scores are exact.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = pc.list_flatten(batch["near"]).to_numpy()
-            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["near"]).to_numpy())
-            key, at = row * parts + _places(near) % parts, None
-            at = np.argsort(key, kind="stable")
-            keys, sizes = np.unique(key, return_counts=True)
-            rows = batch.select(["id", "vector", "worst"]).take(pa.array(keys // parts))
-            columns = [*rows.columns, _cut(near[at], sizes), pa.array(keys % parts)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "worst", "near", "part"])
-
-    def score(asked: pa.Table, nodes: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("id")
-        ids, vectors, asking = nodes["id"].to_numpy(), _matrix(nodes["vector"]), _matrix(asked["vector"])
-        sizes = pc.list_value_length(asked["near"]).to_numpy()
-        near = pc.list_flatten(asked["near"]).to_numpy()
-        at = np.searchsorted(ids, near)
-        ends = np.cumsum(sizes)
-        scores = np.empty(len(near))
-        for k, (begin, end) in enumerate(zip(ends - sizes, ends, strict=True)):
-            scores[begin:end] = vectors[at[begin:end]] @ asking[k]
-        better = scores > np.repeat(asked["worst"].to_numpy(), sizes)
-        found = np.repeat(asked["id"].to_numpy(), sizes)[better]
-        return pa.Table.from_batches([_lists(found, near[better], scores[better], np.ones(len(found), dtype=bool), len(near))])
-
-    lists = asked.select("id", "vector", "worst", "near").mapInArrow(
-        cut, "id long, vector binary, worst double, near array<long>, part long"
-    )
-    held = nodes.select("id", "vector", (F.col("place") % parts).alias("part"))
-    return lists.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(score, LISTS)
+    count, nodes = len(asked), len(vectors)
+    exact, (vectors, asked) = (vectors, asked), (_single(vectors), _single(asked))
+    entries = np.linspace(0, nodes - 1, min(ENTRIES, nodes)).astype(np.int64)
+    row = np.repeat(np.arange(count), len(entries) + 1)
+    place = np.concatenate([np.tile(entries, (count, 1)), own[:, None]], axis=1).ravel()
+    seen = np.full(count * nodes, -1, dtype=np.int32)
+    near, score = np.zeros((count, beam), dtype=np.int64), np.full((count, beam), -np.inf, dtype=np.float32)
+    ahead = np.zeros(near.shape, dtype=bool)
+    while len(row):
+        key = row * nodes + place
+        key = key[seen[key] < 0]
+        # Of a place that comes twice, the last mark stays, and only its own row goes on.
+        seen[key] = mark = np.arange(len(key), dtype=np.int32)
+        key = key[seen[key] == mark]
+        row, place = np.divmod(key, nodes)
+        found = np.einsum("ij,ij->i", vectors[place], asked[row])
+        better = found > score[row, -1]
+        row, place, found = row[better], place[better], found[better]
+        sizes = np.bincount(row, minlength=count)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        more, more_score = (np.full((count, sizes.max()), x) for x in (0, np.float32(-np.inf)))
+        more[row, at], more_score[row, at] = place, found
+        near, score = np.concatenate([near, more], axis=1), np.concatenate([score, more_score], axis=1)
+        ahead = np.concatenate([ahead, more_score > -np.inf], axis=1)
+        near, score, ahead = _take(np.argsort(-score, axis=1)[:, :beam], near, score, ahead)
+        now = ahead & (np.cumsum(ahead, axis=1) <= EXPANDED)
+        ahead &= ~now
+        row, at = np.nonzero(now)
+        row, place = np.repeat(row, links.shape[1]), links[near[row, at]].ravel()
+    row, at = np.nonzero(score > -np.inf)
+    score = score.astype(np.float64)
+    score[row, at] = np.einsum("ij,ij->i", exact[0][near[row, at]], exact[1][row])
+    return tuple(_take(np.lexsort((near, -score), axis=1), near, score))
+
+
+def _search(starts: DataFrame, nodes: DataFrame, parts: int, lots: int, count: int) -> DataFrame:
+    """FOUND rows: the `count` best nodes, itself included, that walks over all graphs find for each node in `starts`."""
+
+    def search(key: tuple, asked: pa.Table, graph: pa.Table) -> pa.Table:
+        if not (asked.num_rows and graph.num_rows):
+            return pa.table({"id": pa.array([], pa.int64()), "near": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        graph = graph.sort_by("id")
+        ids, vectors = graph["id"].to_numpy(), _matrix(graph["vector"])
+        links = np.frombuffer(b"".join(graph["links"].to_pylist()), dtype=np.int32).reshape(len(ids), -1)
+        queries, asking = asked["id"].to_numpy(), _matrix(asked["vector"])
+        own = np.minimum(np.searchsorted(ids, queries), len(ids) - 1)
+        step = min(256, max(1, HELD // (EXPANDED * LINKS * vectors.shape[1])))
+        found = []
+        for first in range(0, len(queries), step):
+            some = slice(first, first + step)
+            near, score = _walk(vectors, links, asking[some], own[some], max(BEAM, 4 * count))
+            near, score = near[:, :count], score[:, :count]
+            row, at = np.nonzero(score > -np.inf)
+            found.append((queries[some][row], ids[near[row, at]], score[row, at]))
+        return pa.table(dict(zip(("id", "near", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    lot = F.pmod(F.xxhash64("id"), F.lit(lots))
+    every_part, every_lot = (F.explode(F.sequence(*(F.lit(x).cast("long") for x in (0, n - 1)))) for n in (parts, lots))
+    asked = nodes.join(starts, "id", "semi").select("id", "vector", lot.alias("lot"))
+    asked = asked.select("*", every_part.alias("part")).groupBy("part", "lot")
+    graphs = settle(_build_graphs(nodes)).select("*", every_lot.alias("lot")).groupBy("part", "lot")
+    return _first(asked.cogroup(graphs).applyInArrow(search, FOUND), "id", count).drop("rank")
 
 
 def _usable() -> Column:
@@ -229,26 +225,6 @@ def _usable() -> Column:
     return F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
 
 
-def _search(starts: DataFrame, nodes: DataFrame, width: int, parts: int, count: int) -> DataFrame:
-    """LISTS rows: the `count` best nodes, itself included, that a walk over the graph finds for each node in `starts`."""
-    graph = _build_graph(nodes, width, parts)
-    links = settle(_both_ways(graph, parts)).select(F.col("id").alias("at"), F.col("near").alias("next"))
-    vectors = settle(nodes.join(starts, "id", "semi").select("id", "vector"))
-    itself = vectors.select("*", F.lit(float("-inf")).alias("worst"), F.array("id").alias("near"))
-    beam = _scored(itself, nodes, parts).unionByName(graph.join(starts, "id", "semi"))
-    beam = settle(_best(beam.withColumn("new", F.array_repeat(F.lit(True), F.size("near"))), count, parts))
-    while True:
-        ahead = beam.select("id", F.explode(F.filter("near", lambda x, k: F.get("new", k))).alias("at")).join(links, "at")
-        ahead = ahead.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
-        asked = ahead.join(beam, "id").join(vectors, "id").select(
-            "id", "vector", _worst(count).alias("worst"), F.array_except("next", "near").alias("near")
-        )
-        # What was expanded before is old; where it left the best nodes, it is too bad to come back.
-        beam = settle(_best(_known(beam).unionByName(_scored(asked, nodes, parts)), count, parts))
-        if _new_share(beam) <= SETTLED:
-            return beam
-
-
 def _first(rows: DataFrame, of: str, count: int) -> DataFrame:
     """The `count` highest scores for each value of `of`, ties to the smaller id."""
     rank = F.row_number().over(Window.partitionBy(of).orderBy(F.desc("score"), "near"))
@@ -265,16 +241,16 @@ def nearest(embeddings: DataFrame, queried: Column, count: int = 20) -> DataFram
     vectors = vectors.where(_usable()).dropDuplicates(["vec_id"])
     equal = settle(vectors.groupBy("vector").agg(F.min("vec_id").alias("id")))
     members = settle(vectors.join(equal, "vector").select("id", "vec_id", "asks"))
-    nodes = settle(_packed(equal.select("id", "vector")))
-    size, width = equal.agg(F.count("*"), F.max(F.size("vector"))).first()
-    starts = members.where("asks").select("id").distinct()
-    parts = size * (width or 0) // PART + 1
-    beam = _search(starts, nodes, width or 0, parts, max(4 * count, BEAM * size.bit_length()))
-    # Of equal vectors only the first can be among the nearest; one more, as the query itself doesn't count.
+    size, asking = equal.count(), members.where("asks").select("id").distinct()
+    parts, lots = size // PART + 1, asking.count() // LOT + 1
+    nodes = settle(_packed(equal.select("id", "vector"), parts))
+    # One more than asked for, as the query itself doesn't count.
+    near = _search(asking, nodes, parts, lots, count + 1)
+    # Of equal vectors, too, only the first can be among the nearest.
     place = F.row_number().over(Window.partitionBy("id").orderBy("vec_id"))
     first = members.withColumn("place", place).where(F.col("place") <= count + 1).select(F.col("id").alias("near"), "vec_id")
     asked = members.where("asks").select("id", F.col("vec_id").alias("query_id"))
-    found = beam.select("id", F.inline(F.arrays_zip("near", "score"))).join(first, "near")
+    found = near.join(first, "near")
     found = _first(found.select("id", F.col("vec_id").alias("near"), "score"), "id", count + 1).drop("rank")
     found = asked.join(found, "id").where(F.col("near") != F.col("query_id"))
     return _first(found, "query_id", count).select("query_id", "rank", F.col("near").alias("vec_id"), "score")

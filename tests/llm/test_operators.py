@@ -217,6 +217,29 @@ def test_nearest(spark):
     assert hits >= 0.9 * 20 * 30 and len(got) == 30
 
 
+def test_nearest_over_many_parts(spark, monkeypatch):
+    """Graphs of parts find the nearest of all, in a number of jobs that doesn't depend on how fast they settle."""
+    monkeypatch.setattr(neighbour_graph, "PART", 500, raising=False)
+    monkeypatch.setattr(neighbour_graph, "LOT", 40, raising=False)
+    vectors = np.random.default_rng(5).normal(size=(3000, 24))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup("nearest", "nearest")
+    rows = neighbour_graph.nearest(frame, F.col("vec_id") % 20 == 0).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("nearest"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    got = defaultdict(set)
+    for row in rows:
+        got[row.query_id].add(row.vec_id)
+        assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], abs=1e-12)
+    hits = 0
+    for query in range(0, 3000, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & got[query])
+    assert hits >= 0.9 * 20 * 150 and len(rows) == 20 * 150
+    assert jobs < 40
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which hold control strings.
     turns = [(1, 0, "user", "<turn>hi</turn>\\"), (1, 1, "assistant", "\\<text> ok\n\n é😀 <|endoftext|>"), (1, 2, None, None)]
