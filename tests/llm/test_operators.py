@@ -5,10 +5,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from shopstream.llm import (
     quality_rules,
     spelling,
     string_dedup,
+    words,
 )
 
 WORD = "[^\x20\x09-\x0d]+"
@@ -174,6 +177,18 @@ def test_similar_groups(documents, empty, texts):
     assert ngram_join.similar_groups(empty).count() == 0
 
 
+def test_token_search_needs_little_memory():
+    """What a task holds while it cuts texts into tokens doesn't follow the size of the batch that it reads."""
+    random_words = np.random.default_rng(0).integers(0, 99_999, (4000, 350))
+    column = pa.array([" ".join(map(str, row)) for row in random_words])
+    tracemalloc.start()
+    for _, _, data, offsets in words.text_slices(column):
+        ngram_join._tokens(data, offsets, None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_packing(documents, empty, texts):
     from tokenizers import Tokenizer
 
