@@ -2,16 +2,17 @@
 
 State remembers what each device and each order adds to the totals, so a micro-batch yields only differences: a
 device active on one more day, the day on which it was new moving back, an order replaced by a later insert. A
-batch thus costs what it changes, however long the history is. State lasts as long as the devices and
-orders; for large shops keep it on disk with Spark's RocksDB state store.
+batch thus costs what it changes and the state of the groups of devices and orders that it touches. State lasts as long
+as the devices and orders; for large shops keep it on disk with Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import DEFAULT_ZONE
@@ -25,34 +26,62 @@ from shopstream.streaming.orders import order_insert_rows
 
 DEVICE_FIGURES = ("dau", "new_devices")
 ORDER_FIGURES = ("orders", "cents")
+#: Devices, and orders, share their state in so many groups: a call for each of them would cost far more than its work.
+#: A running stream must keep the number.
+GROUPS = 1 << 14
 
 
 def _figures_schema(figures: tuple[str, ...]) -> str:
     return "day string, " + ", ".join(f"{f} bigint" for f in figures)
 
 
+def _grouped(rows: DataFrame, key: str) -> GroupedData:
+    return rows.withColumn("group", F.pmod(F.xxhash64(key), F.lit(GROUPS))).groupBy("group")
+
+
+class Changes:
+    """Differences summed by day."""
+
+    def __init__(self) -> None:
+        self.days: dict[str, tuple[int, int]] = {}
+
+    def add(self, day: str | None, one: int, other: int) -> None:
+        if day is not None:
+            before = self.days.get(day, (0, 0))
+            self.days[day] = (before[0] + one, before[1] + other)
+
+    def rows(self, figures: tuple[str, ...]) -> pd.DataFrame:
+        found = [(day, *sums) for day, sums in self.days.items() if any(sums)]
+        return pd.DataFrame(found, columns=["day", *figures]).astype({figure: "int64" for figure in figures})
+
+
 def device_differences(posts: DataFrame, zone: str = DEFAULT_ZONE, watermark: str = LOG_WATERMARK) -> DataFrame:
     """What each device's startups change in the days' active and new devices."""
 
     def differences(key, batches, state):
-        first, days = state.get if state.exists else (None, [])
-        found = sorted({day for rows in batches for day in rows["logDate"]} - set(days))
-        if not found:
-            return
-        changes = [(day, 1, 0) for day in found]
-        if first is None or found[0] < first:
-            changes += [(found[0], 0, 1)] + ([(first, 0, -1)] if first else [])
-            first = found[0]
+        known, changes = json.loads(state.get[0]) if state.exists else {}, Changes()
         # No startup of a day comes once the watermark is past the day in every zone.
         passed = dt.datetime.fromtimestamp(max(state.getCurrentWatermarkMs(), 0) / 1000, dt.UTC) - dt.timedelta(days=2)
-        state.update((first, [day for day in sorted({*days, *found}) if day >= passed.strftime("%Y-%m-%d")]))
-        yield pd.DataFrame(changes, columns=["day", *DEVICE_FIGURES])
+        passed = passed.strftime("%Y-%m-%d")
+        for rows in batches:
+            for mid, day in zip(rows["mid"], rows["logDate"], strict=True):
+                first, days = known.get(mid, (None, []))
+                if day in days:
+                    continue
+                changes.add(day, 1, 0)
+                if first is None or day < first:
+                    changes.add(day, 0, 1)
+                    changes.add(first, 0, -1)
+                    first = day
+                known[mid] = (first, [*(d for d in days if d >= passed), day])
+        state.update((json.dumps(known),))
+        yield changes.rows(DEVICE_FIGURES)
 
     # Only a device's first startup of a day goes on, so a busy device is no large group.
     daily = (startups(posts, zone).select("mid", "logDate", event_time(F.col("ts")).alias("event_time"))
              .withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["mid", "logDate"]))
-    return daily.groupBy("mid").applyInPandasWithState(
-        differences, _figures_schema(DEVICE_FIGURES), "first string, days array<string>", "append", "NoTimeout")
+    return _grouped(daily, "mid").applyInPandasWithState(
+        differences, _figures_schema(DEVICE_FIGURES), "known string", "append", "NoTimeout")
 
 
 def order_differences(changes: DataFrame) -> DataFrame:
@@ -62,27 +91,27 @@ def order_differences(changes: DataFrame) -> DataFrame:
     """
 
     def differences(key, batches, state):
-        change_id, pos, day, cents = state.get if state.exists else (-1, -1, None, None)
-        old = (day, cents)
+        known, changes = json.loads(state.get[0]) if state.exists else {}, Changes()
         for rows in batches:
-            for row in rows[["change_id", "pos", "day", "cents"]].itertuples(index=False):
-                if (row.change_id, row.pos) > (change_id, pos):
-                    change_id, pos = int(row.change_id), int(row.pos)
-                    day, cents = (row.day, int(row.cents)) if isinstance(row.day, str) else (None, None)
-        state.update((change_id, pos, day, cents))
-        if (day, cents) != old:
-            signed = [(-1, *old), (1, day, cents)]
-            yield pd.DataFrame([(on, sign, sign * value) for sign, on, value in signed if on],
-                               columns=["day", *ORDER_FIGURES])
+            columns = [rows[name].tolist() for name in ("id", "change_id", "pos", "day", "cents")]
+            for order, change_id, pos, day, cents in zip(*columns, strict=True):
+                last_id, last_pos, old_day, old_cents = known.get(order, (-1, -1, None, 0))
+                if (change_id, pos) > (last_id, last_pos):
+                    day = day if isinstance(day, str) else None
+                    changes.add(old_day, -1, -old_cents)
+                    changes.add(day, 1, cents)
+                    known[order] = (change_id, pos, day, cents)
+        state.update((json.dumps(known),))
+        yield changes.rows(ORDER_FIGURES)
 
     rows = order_insert_rows(changes).where(J.present(F.col("id")))
     accepted = F.col("reason").isNull()
     # Cents of a rejected order are never read; 0 keeps the column whole numbers in pandas.
     cents = F.when(accepted, (amount(F.col("total_amount")) * 100).cast("bigint")).otherwise(0)
-    return rows.select("id", "change_id", "pos", F.when(accepted, F.substring("create_time", 1, 10)).alias("day"),
-                       cents.alias("cents")).groupBy("id").applyInPandasWithState(
-        differences, _figures_schema(ORDER_FIGURES), "change_id bigint, pos int, day string, cents bigint",
-        "append", "NoTimeout")
+    rows = rows.select("id", "change_id", "pos", F.when(accepted, F.substring("create_time", 1, 10)).alias("day"),
+                       cents.alias("cents"))
+    return _grouped(rows, "id").applyInPandasWithState(
+        differences, _figures_schema(ORDER_FIGURES), "known string", "append", "NoTimeout")
 
 
 def figures_table(name: str, figures: tuple[str, ...], fold_every: int = 50) -> KeyedTable:

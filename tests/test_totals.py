@@ -55,3 +55,15 @@ def test_a_batch_writes_only_the_days_it_touches_and_once(spark):
             assert spark.table(table.name).where("batch = '000000000001'").select("day").collect() == [("d2",)]
     assert sorted(table.read(spark).drop("version").collect()) == [("d0", 1, 1), ("d1", 2, 1), ("d2", 3, 1)]
     assert len(partitions_of(spark, table.name)) == 1
+
+
+def test_orders_share_state_in_groups(spark, folder, monkeypatch):
+    """A call for each order would cost far more than its work."""
+    monkeypatch.setattr(totals, "GROUPS", 4, raising=False)
+    entries(spark, [(n, order(str(n))) for n in range(60)]).write.parquet(f"{folder}/feed")
+    sums = []
+    query = common.start(totals.order_differences(common.change_stream(spark, f"{folder}/feed")),
+                         lambda rows, _: sums.extend(rows.groupBy().sum("orders").collect()), f"{folder}/cp", None, "groups")
+    query.awaitTermination()
+    assert sum(row[0] or 0 for row in sums) == 60
+    assert max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress) <= 4
