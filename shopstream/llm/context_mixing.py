@@ -43,6 +43,8 @@ TURN = 32
 #: Bytes of text in a block, in a group of words and in one step of the mixer.
 BLOCK_BYTES = 8 << 20
 STEP_BYTES = 1 << 17
+#: Bits whose slots are counted at once.
+COUNTED = 1 << 20
 #: Partial tables that one task adds up.
 ADDED = 32
 
@@ -102,6 +104,37 @@ def _code(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(begins), np.array(nodes, dtype=np.uint32), np.array(bits, dtype=np.uint8)
 
 
+class Turns:
+    """The order in which the mixer reads bits: turn by turn, in each the first bits of all stretches, then their next ones.
+
+    Stretches of a text don't wait for each other. The longest come first, and in its last turn a stretch is filled up.
+    """
+
+    def __init__(self, borders: np.ndarray) -> None:
+        sizes = np.diff(borders)
+        pieces = -(-sizes // STRETCH)
+        of = np.repeat(np.arange(len(sizes)), pieces)
+        begins = borders[of] + STRETCH * (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        lengths = np.minimum(borders[of + 1] - begins, STRETCH)
+        order = np.argsort(-lengths, kind="stable")
+        self.texts, self.text, self.lengths = len(sizes), of[order], lengths[order]
+        self.steps = np.arange(0, lengths.max(initial=0), TURN)
+        self.counts = np.searchsorted(-self.lengths, -self.steps, side="left")
+        #: Stretches that fill the whole turn.
+        self.full = np.searchsorted(-self.lengths, -self.steps - TURN, side="right")
+        begins, inside = begins[order], np.arange(TURN)
+        places = [((begins[:count] + step)[:, None] + inside).ravel() for step, count in zip(self.steps, self.counts, strict=True)]
+        #: Where each bit stands in the texts, and which of them only fill up.
+        self.at = np.minimum(np.concatenate([np.zeros(0, dtype=np.int64), *places]), borders[-1] - 1)
+        self.filling = np.concatenate([np.zeros(0, dtype=np.int64), *self._fillings()])
+
+    def _fillings(self) -> Iterator[np.ndarray]:
+        first = 0
+        for step, count, full in zip(self.steps, self.counts, self.full, strict=True):
+            yield first + TURN * full + np.flatnonzero(np.arange(step, step + TURN) >= self.lengths[full:count, None])
+            first += TURN * count
+
+
 @dataclass
 class Model:
     """What scoring needs besides the counts of the words: at most a few megabytes at any size of the corpus."""
@@ -117,8 +150,8 @@ class Model:
     words: int = 0
     seen: int = 1
 
-    def spell(self, data: np.ndarray, tokens: tuple, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each bit of the texts: its slot in every context, its value, its gate; and where each text's bits begin.
+    def spell(self, data: np.ndarray, tokens: tuple, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Turns]:
+        """Each bit of the texts: its slot in every context, its value, its gate; and the turns that give their order.
 
         `tokens` are those of `data`, and `seen` tells which of them are known words; unless they are frequent, others are spelt.
         """
@@ -160,62 +193,58 @@ class Model:
             )
         lengths = (self.begins[1:] - self.begins[:-1])[symbols]
         first = np.append(0, np.cumsum(lengths))
-        symbol = np.repeat(np.arange(len(symbols)), lengths)
-        path = np.arange(first[-1]) + (self.begins[symbols] - first[:-1]).take(symbol)
+        turns = Turns(first[upto[firsts]])
+        symbol = np.repeat(np.arange(len(symbols)), lengths).take(turns.at)
+        path = turns.at + (self.begins[symbols] - first[:-1]).take(symbol)
         node = self.nodes.take(path) * np.uint32(0x2C1B3C6D)
         slots = np.empty((CONTEXTS, len(node)), dtype=np.int64)
         for k, context in enumerate(contexts):
-            mixed = mix(context.astype(np.uint64) + np.uint64(k << 40)).astype(np.uint32)
-            slots[k] = ((mixed.take(symbol) ^ node) * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS)
-        return slots, self.bits.take(path), opening.take(symbol), first[upto[firsts]]
+            slot = mix(context.astype(np.uint64) + np.uint64(k << 40)).astype(np.uint32).take(symbol)
+            slot ^= node
+            slot *= np.uint32(0x9E3779B1)
+            slot >>= np.uint32(32 - SLOT_BITS)
+            slots[k] = slot
+        return slots, self.bits.take(path), opening.take(symbol), turns
 
     def tell(self, slots: np.ndarray) -> np.ndarray:
         """What each context's table says of each bit, as log odds."""
-        said = np.empty((slots.shape[1], CONTEXTS), dtype=np.float32)
-        for k in range(CONTEXTS):
-            said[:, k] = self.tables[k].take(slots[k])
-        return said
+        return np.stack([table.take(own, mode="clip") for table, own in zip(self.tables, slots, strict=True)])
 
 
 def _mixed(
-    said: np.ndarray, bits: np.ndarray, gates: np.ndarray, borders: np.ndarray, model: Model
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log probability of each bit, and the weights and corrections learned, on average over all stretches.
-
-    Stretches of a text don't wait for each other: all take their first TURN bits at once, then their next ones.
-    """
-    sizes = np.diff(borders)
-    pieces = -(-sizes // STRETCH)
-    of = np.repeat(np.arange(len(sizes)), pieces)
-    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begins = borders[of] + number * STRETCH
-    lengths = np.minimum(borders[of + 1] - begins, STRETCH)
-    order = np.argsort(-lengths, kind="stable")
-    begins, lengths = begins[order], lengths[order]
-    out = np.zeros(len(bits) + 1, dtype=np.float32)
-    weights = np.repeat(model.weights[None].astype(np.float32), len(begins), axis=0)
-    corrections = np.repeat(model.corrections[None].astype(np.float32), len(begins), axis=0).reshape(-1)
-    for step in range(0, lengths.max(initial=0), TURN):
-        count = np.searchsorted(-lengths, -step, side="left")
-        at = begins[:count, None] + np.arange(step, step + TURN)
-        valid = at < (begins + lengths)[:count, None]
-        written, at = np.where(valid, at, len(bits)), np.minimum(at, len(bits) - 1)
-        x, bit, gate = said.take(at, axis=0), bits.take(at), gates.take(at)
+    said: np.ndarray, bits: np.ndarray, gates: np.ndarray, turns: Turns, model: Model, logs: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and corrections learned, on average over all stretches; to `logs`, each text's log probability is added."""
+    size = len(turns.lengths)
+    if not size:
+        return model.weights, model.corrections
+    weights = np.repeat(model.weights[None].astype(np.float32), size, axis=0)
+    corrections = np.tile(model.corrections.astype(np.float32), size)
+    rows, total_logs, last = _LEVELS * np.arange(size)[:, None], np.zeros(size), 0
+    for step, count, full in zip(turns.steps.tolist(), turns.counts.tolist(), turns.full.tolist(), strict=True):
+        first, last = last, last + TURN * count
+        x = said[:, first:last].reshape(CONTEXTS, count, TURN).transpose(1, 2, 0)
+        bit, gate = bits[first:last].reshape(count, TURN), gates[first:last].reshape(count, TURN)
         both = x @ weights[:count]
         total = np.where(gate, both[..., 1], both[..., 0])
-        level = np.clip(total + _LEVELS // 2, 0, _LEVELS - 1).astype(np.int32) + _LEVELS * np.arange(count, dtype=np.int32)[:, None]
-        refined = np.clip(total + corrections[level], -14, 14)
-        chance = 1 / (1 + np.exp(-refined))
-        out[written] = np.log(np.where(bit, chance, 1 - chance))
-        missed = (bit - chance) * valid
-        by_gate = np.empty((*missed.shape, 2), dtype=np.float32)
-        by_gate[..., 1] = missed * gate
-        by_gate[..., 0] = missed - by_gate[..., 1]
-        weights[:count] += _RATE * (x.transpose(0, 2, 1) @ by_gate)
+        level = np.clip(total + _LEVELS // 2, 0, _LEVELS - 1).astype(np.int64)
+        level += rows[:count]
+        total += corrections.take(level)
+        chance = 1 / (1 + np.exp(-np.clip(total, -14, 14)))
+        missed = bit - chance
+        valid = np.arange(step, step + TURN) < turns.lengths[full:count, None]
+        missed[full:] *= valid
+        if logs is not None:
+            log = np.log(np.where(bit, chance, 1 - chance))
+            log[full:] *= valid
+            total_logs[:count] += log.sum(axis=1, dtype=np.float64)
+        both[..., 1] = missed * gate
+        both[..., 0] = missed - both[..., 1]
+        weights[:count] += _RATE * (x.transpose(0, 2, 1) @ both)
         np.add.at(corrections, level.ravel(), (_REFINE_RATE * missed).ravel())
-    if not len(begins):
-        return out[:-1], model.weights, model.corrections
-    return out[:-1], weights.mean(axis=0), corrections.reshape(-1, _LEVELS).mean(axis=0)
+    if logs is not None:
+        logs += np.bincount(turns.text, weights=total_logs, minlength=turns.texts)
+    return weights.mean(axis=0), corrections.reshape(-1, _LEVELS).mean(axis=0)
 
 
 def _named(model: Model, hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -227,15 +256,24 @@ def _named(model: Model, hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(alone, 0, np.log(np.maximum(n, 1) / model.seen))
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each hash among them."""
+    coded = pa.array(hashes).dictionary_encode()
+    words = coded.dictionary.to_numpy()
+    order = np.argsort(words)
+    place = np.empty(len(words), dtype=np.int64)
+    place[order] = np.arange(len(words))
+    return words[order], place[coded.indices.to_numpy()]
+
+
 def _ask(table: pa.Table, buckets: int) -> pa.Table:
     """The distinct tokens of a block of documents, with their counts in those to learn from, by group of tokens."""
-    found, letters = [], np.zeros(256, dtype=np.int64)
-    for _, learned, data, offsets, (hashes, _, _, firsts) in _lots(table):
-        words, at = np.unique(hashes, return_inverse=True)
-        found.append((words, np.bincount(at, weights=learned[owners(firsts)])))
+    lots, letters = _lots(table), np.zeros(256, dtype=np.int64)
+    for _, learned, data, offsets, _ in lots:
         letters += np.bincount(data[np.repeat(learned, np.diff(offsets))], minlength=256)
-    words, at = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
-    counts = np.bincount(at, weights=np.concatenate([x for _, x in found])).astype(np.uint32)
+    words, at = _distinct(np.concatenate([tokens[0] for *_, tokens in lots]))
+    uses = np.concatenate([learned[owners(tokens[3])] for _, learned, _, _, tokens in lots])
+    counts = np.bincount(at[uses], minlength=len(words)).astype(np.uint32)
     bucket = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     used, begins = np.unique(bucket, return_index=True)
     lots = [pa.array([x.tobytes() for x in np.split(column, begins[1:])], pa.binary()) for column in (words, counts)]
@@ -298,9 +336,8 @@ def _counts(texts: list[tuple], told: pa.Table) -> list[np.ndarray]:
     order = np.argsort(told["bucket"].to_numpy())
     counts = told["counts"].to_pylist()
     corpus = np.concatenate([np.frombuffer(counts[k], dtype=np.int64) for k in order])
-    hashes = [tokens[0] for *_, tokens in texts]
-    words = np.unique(np.concatenate([np.unique(x) for x in hashes]))
-    return [corpus[np.searchsorted(words, x)] for x in hashes]
+    words, at = _distinct(np.concatenate([tokens[0] for *_, tokens in texts]))
+    return np.split(corpus[at], np.cumsum([len(tokens[0]) for *_, tokens in texts])[:-1])
 
 
 def _lots(table: pa.Table) -> list[tuple]:
@@ -314,39 +351,58 @@ def _lots(table: pa.Table) -> list[tuple]:
     return lots
 
 
-def _learn(texts: DataFrame, told: DataFrame, model: Model, fit: bool) -> tuple[np.ndarray, list[np.ndarray]]:
+def _kept(tokens: tuple, seen: np.ndarray, learned: np.ndarray) -> tuple[tuple, np.ndarray]:
+    """The tokens of the learned texts alone, and which of them are seen."""
+    *columns, firsts = tokens
+    kept = np.repeat(learned, np.diff(firsts))
+    return (*(x[kept] for x in columns), np.append(0, np.cumsum(np.diff(firsts)[learned]))), seen[kept]
+
+
+def _count(found: list[np.ndarray], total: np.ndarray) -> None:
+    """Add to `total` how often each bit value was `found` in each slot, one context after the other, and empty the list."""
+    for k in range(CONTEXTS if found else 0):
+        total[k] += np.bincount(np.concatenate([x[k] for x in found]), minlength=2 << SLOT_BITS)[: 2 << SLOT_BITS].astype(np.uint32)
+    found.clear()
+
+
+def _learn(texts: DataFrame, told: DataFrame, model: Model, fit: bool, counted: bool = True) -> tuple[np.ndarray, list[np.ndarray]]:
     """How often each bit value was seen in each slot in the learned texts; and, to `fit` the mixer, what each block taught it.
 
-    That is its weights and corrections after all the block's learned texts, and the number of their bits.
+    That is its weights and corrections after all the block's learned texts, and the number of their bits. Unless
+    `counted`, the slots are left uncounted.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def count(texts: pa.Table, told: pa.Table) -> pa.Table:
         total = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.uint32)
-        lots, own, seen = _lots(texts), replace(shared.value), 0
+        lots, own, seen, found = _lots(texts), replace(shared.value), 0, []
         for (_, learned, data, _, tokens), n in zip(lots, _counts(lots, told), strict=True):
-            slots, bits, gates, borders = own.spell(data, tokens, n > 1)
-            if not learned.all():
-                sizes = np.diff(borders)
-                kept = np.repeat(learned, sizes)
-                slots, bits, gates, borders = slots[:, kept], bits[kept], gates[kept], np.append(0, np.cumsum(sizes[learned]))
-            for k in range(CONTEXTS):
-                np.add.at(total[k], 2 * slots[k] + bits, np.uint32(1))
-            if fit and len(bits):
+            if not learned.any():
+                continue
+            slots, bits, gates, turns = own.spell(data, *_kept(tokens, n > 1, learned))
+            if fit:
                 said = own.tell(slots)
                 for _ in range(-(-FIT_STEPS // len(lots))):
-                    _, own.weights, own.corrections = _mixed(said, bits, gates, borders, own)
-                seen += len(bits)
-        rows = [(k, _packed(x)) for k, x in enumerate(total)]
+                    own.weights, own.corrections = _mixed(said, bits, gates, turns, own)
+                seen += len(bits) - len(turns.filling)
+            if counted:
+                slots <<= 1
+                slots |= bits
+                slots[:, turns.filling] = 2 << SLOT_BITS
+                found.append(slots)
+                if sum(x.shape[1] for x in found) > COUNTED:
+                    _count(found, total)
+        _count(found, total)
+        rows = [(k, _packed(x)) for k, x in enumerate(total)] if counted else []
         if seen:
             rows.append((-1, np.concatenate([own.weights.ravel(), own.corrections, [seen]]).astype(np.float64).tobytes()))
-        context, tables = zip(*rows, strict=True)
+        context, tables = [k for k, _ in rows], [x for _, x in rows]
         part = np.full(len(rows), told["block"][0].as_py(), dtype=np.int32)
         return pa.table([pa.array(context, pa.int32()), pa.array(part), pa.array(tables, pa.binary())], ["context", "part", "counts"])
 
     found = settle(texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(count, _TABLE))
     parts = found.where("context >= 0")
-    while (parts.agg(F.max("part")).first()[0] or 0) > 0:
+    while counted and (parts.agg(F.max("part")).first()[0] or 0) > 0:
         parts = settle(parts.groupBy("context", F.floor(F.col("part") / ADDED)).applyInArrow(_added, _TABLE))
     counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.uint32)
     for row in parts.collect():
@@ -368,7 +424,7 @@ def _teach(model: Model, texts: DataFrame, told: DataFrame) -> None:
     first, _ = _learn(texts.where(one), told.where(one), model, fit=False)
     model.tables = _log_odds(first)
     rest, taught = _learn(texts.where(others), told.where(others), model, fit=True)
-    _, more = _learn(texts.where(one), told.where(one), replace(model, tables=_log_odds(rest)), fit=True)
+    _, more = _learn(texts.where(one), told.where(one), replace(model, tables=_log_odds(rest)), fit=True, counted=False)
     if taught + more:
         lessons = np.array(taught + more)
         mean = np.average(lessons[:, :-1], axis=0, weights=lessons[:, -1])
@@ -405,12 +461,13 @@ def _score(model: Model, texts: pa.Table, told: pa.Table) -> Iterator[tuple]:
     lots = _lots(texts)
     for (docs, _, data, _, tokens), n in zip(lots, _counts(lots, told), strict=True):
         hashes, begin, end, firsts = tokens
-        slots, bits, gates, borders = model.spell(data, tokens, n > 0)
-        logs, _, _ = _mixed(model.tell(slots), bits, gates, borders, model)
+        slots, bits, gates, turns = model.spell(data, tokens, n > 0)
+        logs = np.zeros(len(docs))
+        _mixed(model.tell(slots), bits, gates, turns, model, logs)
         base = np.log10((n + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
         columns = ((n > 0).astype(np.int64), base, end - begin + 1, _named(model, hashes, n))
         known, base, size, named = (np.add.reduceat(x, firsts[:-1]) for x in columns)
-        score = (np.add.reduceat(logs, borders[:-1], dtype=np.float64) + named) / np.log(10)
+        score = (logs + named) / np.log(10)
         yield (docs, np.diff(firsts), known, base, size, score)
 
 

@@ -431,6 +431,38 @@ def test_every_learned_text_counts(spark):
     assert all(got[1000 + k] > got[2000 + k] + 20 for k in range(300))
 
 
+def test_turns_of_the_mixer():
+    """Every bit has one place in the turns, and a text's chance is that of reading its stretches one by one."""
+    rng = np.random.default_rng(6)
+    sizes = np.array([1, 31, 0, 32, 2048, 5000, 33])
+    borders = np.append(0, np.cumsum(sizes))
+    turns = context_mixing.Turns(borders)
+    real = np.ones(len(turns.at), dtype=bool)
+    real[turns.filling] = False
+    assert sorted(turns.at[real]) == list(range(borders[-1]))
+    said = rng.normal(size=(context_mixing.CONTEXTS, borders[-1])).astype(np.float32)
+    bits, gates = rng.integers(0, 2, borders[-1], dtype=np.uint8), rng.random(borders[-1]) < 0.5
+    start = np.full((context_mixing.CONTEXTS, 2), 0.3)
+    model = context_mixing.Model(*[None] * 5, weights=start, corrections=np.zeros(24))
+    logs = np.zeros(len(sizes))
+    context_mixing._mixed(said[:, turns.at], bits[turns.at], gates[turns.at], turns, model, logs)
+    for text, (begin, end) in enumerate(zip(borders, borders[1:])):
+        expected = 0
+        for stretch in range(begin, end, context_mixing.STRETCH):
+            weights, corrections = start.copy(), np.zeros(24)
+            last = min(stretch + context_mixing.STRETCH, end)
+            for turn in range(stretch, last, context_mixing.TURN):
+                at = np.arange(turn, min(turn + context_mixing.TURN, last))
+                total = (said[:, at] * weights[:, gates[at].astype(int)]).sum(axis=0)
+                level = np.clip(total + 12, 0, 23).astype(int)
+                chance = 1 / (1 + np.exp(-np.clip(total + corrections[level], -14, 14)))
+                expected += np.log(np.where(bits[at] == 1, chance, 1 - chance)).sum()
+                for gate in (0, 1):
+                    weights[:, gate] += 0.004 * (said[:, at] * (bits[at] - chance) * (gates[at] == gate)).sum(axis=1)
+                np.add.at(corrections, level, 0.02 * (bits[at] - chance))
+        assert logs[text] == pytest.approx(expected, rel=1e-3)
+
+
 @pytest.mark.parametrize("weights", [[1, 1, 1], [5, 0, 1e-6], [0, 0, 0], [1e-9, 3, 2]])
 def test_portions_of_a_mixture(weights):
     """Every token has a place of its own, small sources keep their documents nearly whole, and shares hold."""
