@@ -79,24 +79,21 @@ def qualifying_stretches(ev: DataFrame, slide_ms: int = ALERT_SLIDE_MS,
     = number * slide) whose windows meet the rule."""
     n, _ = _check_slide(slide_ms, length_ms)
     slotted = ev.withColumn("s", F.floor(F.col("ts") / F.lit(slide_ms)))
-    coupons = (slotted.where((F.col("eventId") == COUPON) & J.present(F.col("uid")))
-               .select("mid", "uid", "s").distinct())
-    clicks = slotted.where(F.col("eventId") == CLICK).select("mid", "s").distinct()
+    takes = (F.col("eventId") == COUPON) & J.present(F.col("uid"))
+    # Clicks cover windows as coupons do; they go along as those of no account.
+    points = (slotted.where(takes | (F.col("eventId") == CLICK))
+              .select("mid", F.when(takes, F.col("uid")).alias("uid"), "s").distinct())
     block = max(block, n)
-    c_runs = _covered(coupons, ("mid", "uid"), n, block)
-    k_runs = _covered(clicks, ("mid",), n, block)
-
-    def edges(runs, du, dc):
-        # Both ends of a run in one pass: +1 where it starts, -1 after it ends.
-        ends = F.array(F.struct(F.col("k0").alias("k"), F.lit(du).alias("du"), F.lit(dc).alias("dc")),
-                       F.struct((F.col("k1") + 1).alias("k"), F.lit(-du).alias("du"),
-                                F.lit(-dc).alias("dc")))
-        return runs.select("mid", F.inline(ends))
-
-    changes = (edges(c_runs, 1, 0).unionByName(edges(k_runs, 0, 1))
+    runs = _covered(points, ("mid", "uid"), n, block)
+    du, dc = F.col("uid").isNotNull().cast("int"), F.col("uid").isNull().cast("int")
+    # Both ends of a run in one pass: +1 where it starts, -1 after it ends.
+    ends = F.array(F.struct(F.col("k0").alias("k"), du.alias("du"), dc.alias("dc")),
+                   F.struct((F.col("k1") + 1).alias("k"), (-du).alias("du"), (-dc).alias("dc")))
+    # The join below asks for a block on one side only; asked for here, both sides share one computation.
+    changes = (runs.select("mid", F.inline(ends))
                .groupBy("mid", "k").agg(F.sum("du").alias("du"), F.sum("dc").alias("dc"))
                .where("du <> 0 OR dc <> 0")
-               .withColumn("blk", F.floor(F.col("k") / F.lit(block))))
+               .withColumn("blk", F.floor(F.col("k") / F.lit(block))).where(F.col("blk").isNotNull()))
     wb = Window.partitionBy("mid").orderBy("blk")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     blocks = (changes.groupBy("mid", "blk")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity, sessions
+from shopstream.operators import activity, alerts, sessions
 from shopstream.session import materialize
 
 POST = '{"logType":"%s","mid":"m%d","uid":"u%d","eventId":"%s","channel":"c"}'
@@ -39,3 +39,19 @@ def test_device_accounts_do_not_multiply_logs(spark, capsys):
     assert "Expand" not in plan(found, capsys)
     assert {(row.mid, row.accounts, row.logs, row.coupon_events, row.coupon_accounts) for row in found.collect()} == {
         (f"m{k}", 3, 12, 9, 3) for k in range(5)}
+
+
+def test_windows_that_alert_come_from_one_scan(spark, capsys):
+    # Made-up events: on both devices a, b and c take coupons; on the second one, an item is clicked, too.
+    # Coupons without an account, events without a type and copies change nothing.
+    coupons = [("coupon", uid) for uid in ("a", "b", "c", None, "")]
+    rows = [(device, uid, kind, 3000 * k) for device, more in (("m1", (None, "d")), ("m2", ("clickItem", "a")))
+            for k, (kind, uid) in enumerate([*coupons, more])]
+    events = spark.createDataFrame(rows * 2, "mid string, uid string, eventId string, ts long")
+    found = alerts.qualifying_stretches(events)
+    assert sorted(found.collect()) == [("m1", 3, 100), ("m2", 3, 5)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is computed once
+    try:
+        assert plan(alerts.qualifying_stretches(events), capsys).count("Scan ") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
