Gather events once per slot for the window profile (device_window_profile)

Symptom: with little memory, tasks spilled to disk while events were grouped by device and window.
Evidence: each event was copied into the five windows that hold it before any grouping, so 11.7 million copies of 2.3 million events were sorted and 587 MB were shuffled. In one 700 MB heap for six cores, 731 MB spilled.
Fix: events are grouped by the slot they lie in, and each window is put together from at most five neighbouring slots of its device, within blocks of an hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1213 -> 667 s, shuffle 6.33 -> 1.89 GB, spill 2.17 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7168 -> 2986 s, shuffle 40.66 -> 12.56 GB, spill 37.51 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1145 -> 671 s, shuffle 6.33 -> 1.89 GB, spill 1.86 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -42,6 +42,8 @@ COUPON = "coupon"
 CLICK = "clickItem"
 # Window numbers per block of the two-level running sum (one hour at a 3 s slide).
 BLOCK_WINDOWS = 1_200
+# Time in which the window profile sorts a device's slots together.
+PROFILE_BLOCK_MS = 3_600_000
 
 ALERT_COLUMNS = ("id", "mid", "uids", "itemIds", "events", "ts")
 
@@ -192,18 +194,36 @@ def device_window_profile(app_log: DataFrame, zone: str = DEFAULT_ZONE,
     """Every device window holding at least one event, with its coupon accounts
     and items, all event types, and whether an item was clicked.
 
-    Each event is placed in its length/slide windows directly: every window
-    listed carries each of its events, so the output is that large anyway.
+    Events are gathered once per slot. A window then belongs to its last slot, which puts together
+    the slots before it, so that no event is copied into several windows before the result is made.
+    Slots are sorted by device and block of time, and each block is shown the slots within a window's
+    length of it, so a busy device is spread over many tasks.
     """
     n, _ = _check_slide(slide_ms, length_ms)
-    ev = alert_events(app_log, zone)
-    s = F.floor(F.col("ts") / F.lit(slide_ms))
-    placed = ev.withColumn("k", F.explode(F.sequence(s + 1, s + n)))
-    arrays = _collect(placed, ("mid", "k"))
-    return arrays.select("mid", (F.col("k") * slide_ms).cast("long").alias("window_end"),
-                         "uids", "itemIds",
-                         F.transform("evs", lambda x: x["eventId"]).alias("events"),
-                         F.size("uids").alias("coupon_accounts"), "clicked")
+    block = max(PROFILE_BLOCK_MS // slide_ms, n)
+    s, k = F.col("s"), F.col("k")
+    dealt = (alert_events(app_log, zone).withColumn("s", F.floor(F.col("ts") / F.lit(slide_ms)))
+             .withColumn("blk", F.explode(F.sequence(F.floor((s - n) / block), F.floor((s + n) / block))))
+             .repartition("mid", "blk"))
+    slots = (_collect(dealt, ("mid", "blk", "s"))
+             .withColumn("events", F.transform("evs", lambda x: x["eventId"])))
+    in_order = Window.partitionBy("mid", "blk").orderBy("s")
+    ends = slots.select(
+        "mid", "blk", "s", F.lead("s").over(in_order).alias("following"),
+        F.collect_list(F.struct("s", "uids", "itemIds", "events", "clicked"))
+        .over(in_order.rangeBetween(1 - n, Window.currentRow)).alias("slots"))
+    windows = (ends.where(F.col("blk") == F.floor(s / block))
+               .select("mid", "slots", F.explode(F.sequence(s + 1, F.least(s + n, F.col("following")))).alias("k"))
+               .withColumn("slots", F.filter("slots", lambda slot: slot["s"] >= k - n)))
+
+    def distinct(field):
+        return F.array_sort(F.array_distinct(F.flatten(F.col(f"slots.{field}"))))
+
+    return (windows.select("mid", (k * slide_ms).cast("long").alias("window_end"),
+                           distinct("uids").alias("uids"), distinct("itemIds").alias("itemIds"),
+                           F.flatten("slots.events").alias("events"),
+                           F.exists("slots", lambda slot: slot["clicked"]).alias("clicked"))
+            .select("mid", "window_end", "uids", "itemIds", "events", F.size("uids").alias("coupon_accounts"), "clicked"))
 
 
 def alerts_for_days(app_log: DataFrame, first_day: str, last_day: str,

@@ -81,6 +81,29 @@ def test_profile_lists_every_window_with_events(spark):
     assert clicked[60] is False and clicked[120] is True
 
 
+@pytest.mark.parametrize("slide_ms", [3_000, 20_000, 60_000])
+def test_profile_equals_a_direct_count(spark, slide_ms):
+    # Events near full hours and far from each other, with missing accounts, items and types; some posts come twice.
+    kinds = [("1", "coupon", 3), ("", "coupon", 4), (None, "coupon", None), ("2", None, 5), ("2", "clickItem", 5), ("2", "coupon", 3)]
+    seconds = [0, 1, 59, 60, 3300, 3301, 3420, 3599, 3600, 3601, 3719, 3900, 7199, 7200, 7500, 90_000]
+    rows = [(sec, ev(*kinds[(i * 5 + d) % 6][:2], mid=f"d{d}", item=kinds[(i * 5 + d) % 6][2]))
+            for d in range(3) for i, sec in enumerate(seconds)]
+    log = posts(spark, rows)
+    windows = {}
+    for i, (sec, body) in enumerate(rows):
+        ts = BASE_MS + sec * 1000
+        for end in range((ts // slide_ms + 1) * slide_ms, ts + 300_001, slide_ms):
+            windows.setdefault((body["mid"], end), []).append((ts, i, body))
+    expected = {}
+    for key, found in windows.items():
+        taken = [body for _, _, body in sorted(found, key=lambda x: x[:2]) if body["eventId"] == "coupon"]
+        uids = sorted({body["uid"] for body in taken if body.get("uid")})
+        events = [body["eventId"] for _, _, body in sorted(found, key=lambda x: x[:2])]
+        expected[key] = (uids, sorted({str(body["itemId"]) for body in taken if body["itemId"]}), events, len(uids), "clickItem" in events)
+    profile = alerts.device_window_profile(log.union(log.where("log_offset % 3 = 0")), slide_ms=slide_ms).collect()
+    assert len(profile) == len(expected) and {tuple(row[:2]): tuple(row[2:]) for row in profile} == expected
+
+
 def test_day_and_hour_in_zones(spark):
     df = spark.createDataFrame([(1581425421646,)], "ms bigint")
     r = df.select(day_of(F.col("ms"), "Asia/Shanghai").alias("d"),

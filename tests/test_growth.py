@@ -1,5 +1,7 @@
 """What a job reads, sorts and holds must not grow faster than its input."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from shopstream.operators import activity, alerts, sessions
@@ -55,3 +57,10 @@ def test_windows_that_alert_come_from_one_scan(spark, capsys):
         assert plan(alerts.qualifying_stretches(events), capsys).count("Scan ") == 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_the_window_profile_groups_no_copies_of_events(spark, capsys):
+    found = plan(alerts.device_window_profile(posts(spark)), capsys)
+    # Events are grouped by the slot they lie in, once each, and not by every window (k) that holds them.
+    assert re.search(r"Aggregate\(keys=\[mid#\d+, blk#\d+L?, s#", found)
+    assert not re.search(r"Aggregate\(keys=\[mid#\d+, k#", found)
